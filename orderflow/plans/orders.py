@@ -48,12 +48,12 @@ LINEAGE = ["_raw", "_source_file", "_ingest_ts"]
 # Columns carried from the landing tables for ordering and reporting; never stored.
 CARRIED = ["_landed_at", "_line_id", "_line_no", "_producer", "_file_id"]
 
-# The four validity rules of the refinement step.
+# The four validity rules of the refinement step, as SQL predicates over cast rows.
 ORDER_RULES: RuleSet = {
-    "valid_order_id": F.col("order_id").isNotNull(),
-    "valid_customer": F.col("customer_name").isNotNull(),
-    "valid_quantity": F.col("quantity") > 0,
-    "valid_timestamp": F.col("order_timestamp").isNotNull(),
+    "valid_order_id": "order_id IS NOT NULL",
+    "valid_customer": "customer_name IS NOT NULL",
+    "valid_quantity": "quantity > 0",
+    "valid_timestamp": "order_timestamp IS NOT NULL",
 }
 
 # The three SQL rules of the declarative variant, which has no timestamp rule.

@@ -1,0 +1,98 @@
+"""Reference SQL (DuckDB dialect) stating what the core jobs return, used to test them.
+
+The tables are available as views named ``order_feed``, ``landing_files`` and
+``job_runs``. The SQL is written independently of the Spark code: JSON is parsed with
+DuckDB's JSON functions, and de-duplication uses a window instead of an aggregate.
+"""
+
+# Cast bronze rows over the landed lines: blank lines dropped, non-objects null, the four
+# casts applied, plus the landing columns used for ordering and grouping.
+CAST_BRONZE_CTE = r"""
+WITH lines AS (
+  SELECT f.line_id, f.line_no, f.body, l.file_name, l.landed_at, l.producer
+  FROM order_feed f JOIN landing_files l ON f.file_id = l.file_id
+  WHERE NOT regexp_matches(f.body, '^\s*$')
+), objs AS (
+  SELECT *, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS is_obj FROM lines
+), raw_fields AS (
+  SELECT line_id, line_no, file_name, landed_at, producer,
+    regexp_replace(body, '\r$', '') AS _raw,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.order_id') END AS order_id,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.customer_name') END AS customer_name,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.product_name') END AS product_name,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.category') END AS category,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.quantity') END AS q,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.unit_price') END AS up,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.total_amount') END AS ta,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.region') END AS region,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.payment_method') END AS payment_method,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.order_status') END AS order_status,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.order_timestamp') END AS ts
+  FROM objs
+), cast_bronze AS (
+  SELECT line_id, line_no, file_name, landed_at, producer, _raw, order_id, customer_name, product_name,
+    category, region, payment_method, order_status,
+    CASE WHEN regexp_matches(q, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')
+         THEN try_cast(trunc(try_cast(q AS DOUBLE)) AS INTEGER) END AS quantity,
+    CASE WHEN regexp_matches(up, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') THEN try_cast(up AS DOUBLE) END AS unit_price,
+    CASE WHEN regexp_matches(ta, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') THEN try_cast(ta AS DOUBLE) END AS total_amount,
+    CASE WHEN regexp_matches(ts, '^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$')
+         THEN try_cast(CASE WHEN regexp_matches(ts, '(Z|[+-]\d{2}:\d{2})$') THEN ts ELSE ts || 'Z' END AS TIMESTAMPTZ)
+              AT TIME ZONE 'UTC' END AS order_timestamp
+  FROM raw_fields
+), checked AS (
+  SELECT *, order_id IS NOT NULL AND customer_name IS NOT NULL AND coalesce(quantity > 0, false)
+            AND order_timestamp IS NOT NULL AS is_valid
+  FROM cast_bronze
+), silver AS (
+  SELECT * FROM checked WHERE is_valid
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at, line_id) = 1
+)
+"""
+
+SILVER_ROWS_SQL = CAST_BRONZE_CTE + """
+SELECT order_id, customer_name, product_name, category, quantity, unit_price, total_amount, region,
+       payment_method, order_status, order_timestamp, _raw, file_name AS _source_file
+FROM silver
+"""
+
+QUARANTINE_ROWS_SQL = CAST_BRONZE_CTE + """
+SELECT order_id, customer_name, quantity, order_timestamp, _raw, file_name AS _source_file
+FROM checked WHERE NOT is_valid
+"""
+
+CAST_TYPES_SQL = CAST_BRONZE_CTE + """
+SELECT _raw, order_timestamp, quantity, unit_price, total_amount FROM cast_bronze
+"""
+
+REVENUE_BY_CATEGORY_5MIN_SQL = CAST_BRONZE_CTE + """
+SELECT make_timestamp((epoch_us(order_timestamp) // 300000000) * 300000000) AS window_start,
+       make_timestamp((epoch_us(order_timestamp) // 300000000) * 300000000 + 300000000) AS window_end,
+       category,
+       CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS revenue,
+       count(order_id) AS order_count
+FROM silver GROUP BY ALL
+"""
+
+ORDERS_BY_REGION_SQL = CAST_BRONZE_CTE + """
+SELECT region, count(order_id) AS order_count,
+       CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_revenue
+FROM silver GROUP BY region
+"""
+
+PRODUCT_TOTALS_SQL = CAST_BRONZE_CTE + """
+SELECT product_name, category, CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_revenue,
+       CAST(sum(quantity) AS BIGINT) AS total_units_sold
+FROM silver GROUP BY product_name, category
+"""
+
+CORRUPT_LINES_SQL = r"""
+SELECT l.file_name, f.line_no, f.body AS raw
+FROM order_feed f JOIN landing_files l ON f.file_id = l.file_id
+WHERE NOT regexp_matches(f.body, '^\s*$')
+  AND NOT coalesce(json_valid(f.body) AND json_type(f.body) = 'OBJECT', false)
+"""
+
+QUARANTINED_RECORDS_SQL = CAST_BRONZE_CTE + """
+SELECT count(*) AS quarantined_records FROM checked WHERE NOT is_valid
+"""

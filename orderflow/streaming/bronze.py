@@ -94,17 +94,14 @@ class BronzeIngest:
         return self.store.latest() or self.seed
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.table}/{BATCH}={batch_id}"
-        if fs.exists(self.spark, f"{target}/_SUCCESS"):
-            return
         lines = batch.where(~is_blank(F.col("body"))).persist()
         try:
-            if lines.isEmpty():
+            if lines.count() == 0 or fs.exists(self.spark, f"{self.table}/{BATCH}={batch_id}/_SUCCESS"):
                 return
             grown = merge_schemas(self.schema(), infer_schema(lines))
             self.store.save(grown)
             rows = parse_bronze(lines, grown, source_file=F.col("_source_file"))
-            rows.select(*grown.names, *LINEAGE).write.mode("overwrite").parquet(target)
+            rows.select(*grown.names, *LINEAGE).write.mode("overwrite").parquet(f"{self.table}/{BATCH}={batch_id}")
         finally:
             lines.unpersist()
 

@@ -42,13 +42,15 @@ class KeyedTable:
     def write_batch(self, df: DataFrame, batch_id: int) -> bool:
         """Store one batch of changed rows; empty batches write and create nothing.
 
-        Returns True when rows were written.
+        The batch is evaluated in full once (a stateful stream commits its state only when
+        every partition is processed) and cached for the write. A replayed batch whose
+        folder is already committed is not written again. Returns True when rows were
+        written.
         """
-        if fs.exists(self.spark, f"{self._dir(batch_id)}/_SUCCESS"):
-            return False
         df = df.persist()
         try:
-            if df.isEmpty():
+            rows = df.count()
+            if rows == 0 or fs.exists(self.spark, f"{self._dir(batch_id)}/_SUCCESS"):
                 return False
             df.write.mode("overwrite").parquet(self._dir(batch_id))
             return True
