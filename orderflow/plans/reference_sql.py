@@ -13,22 +13,24 @@ WITH lines AS (
   FROM order_feed f JOIN landing_files l ON f.file_id = l.file_id
   WHERE NOT regexp_matches(f.body, '^\s*$')
 ), objs AS (
-  SELECT *, coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false) AS is_obj FROM lines
+  SELECT *, coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false) AS is_obj FROM lines
+), docs AS (
+  SELECT *, CASE WHEN is_obj THEN body END AS doc FROM objs
 ), raw_fields AS (
   SELECT line_id, line_no, file_name, landed_at, producer,
     regexp_replace(body, '\r$', '') AS _raw,
-    CASE WHEN is_obj THEN json_extract_string(body, '$.order_id') END AS order_id,
-    CASE WHEN is_obj THEN json_extract_string(body, '$.customer_name') END AS customer_name,
-    CASE WHEN is_obj THEN json_extract_string(body, '$.product_name') END AS product_name,
-    CASE WHEN is_obj THEN json_extract_string(body, '$.category') END AS category,
-    CASE WHEN is_obj THEN json_extract_string(body, '$.quantity') END AS q,
-    CASE WHEN is_obj THEN json_extract_string(body, '$.unit_price') END AS up,
-    CASE WHEN is_obj THEN json_extract_string(body, '$.total_amount') END AS ta,
-    CASE WHEN is_obj THEN json_extract_string(body, '$.region') END AS region,
-    CASE WHEN is_obj THEN json_extract_string(body, '$.payment_method') END AS payment_method,
-    CASE WHEN is_obj THEN json_extract_string(body, '$.order_status') END AS order_status,
-    CASE WHEN is_obj THEN json_extract_string(body, '$.order_timestamp') END AS ts
-  FROM objs
+    json_extract_string(doc, '$.order_id') AS order_id,
+    json_extract_string(doc, '$.customer_name') AS customer_name,
+    json_extract_string(doc, '$.product_name') AS product_name,
+    json_extract_string(doc, '$.category') AS category,
+    json_extract_string(doc, '$.quantity') AS q,
+    json_extract_string(doc, '$.unit_price') AS up,
+    json_extract_string(doc, '$.total_amount') AS ta,
+    json_extract_string(doc, '$.region') AS region,
+    json_extract_string(doc, '$.payment_method') AS payment_method,
+    json_extract_string(doc, '$.order_status') AS order_status,
+    json_extract_string(doc, '$.order_timestamp') AS ts
+  FROM docs
 ), cast_bronze AS (
   SELECT line_id, line_no, file_name, landed_at, producer, _raw, order_id, customer_name, product_name,
     category, region, payment_method, order_status,
@@ -90,7 +92,7 @@ CORRUPT_LINES_SQL = r"""
 SELECT l.file_name, f.line_no, f.body AS raw
 FROM order_feed f JOIN landing_files l ON f.file_id = l.file_id
 WHERE NOT regexp_matches(f.body, '^\s*$')
-  AND NOT coalesce(json_valid(f.body) AND json_type(f.body) = 'OBJECT', false)
+  AND NOT coalesce(json_type(CASE WHEN json_valid(f.body) THEN f.body END) = 'OBJECT', false)
 """
 
 QUARANTINED_RECORDS_SQL = CAST_BRONZE_CTE + """

@@ -358,3 +358,34 @@ def stream_tumbling_window_batch(spark: SparkSession, base_dir: str) -> DataFram
     """Rows per epoch-aligned 5-minute window over all cast bronze rows with a time."""
     cast = OrderLayers(spark, base_dir).cast()
     return window_totals(cast, "order_timestamp", WINDOW, [], [F.count(F.lit(1)).alias("rows")])
+
+
+def gold_batch_backfill(spark: SparkSession, base_dir: str, tables_root: str | None = None) -> DataFrame:
+    """Rebuild the three gold tables from all silver rows, replacing their contents.
+
+    Each table is replaced atomically: the new contents are written as a snapshot batch
+    that supersedes every earlier batch, so readers see either the old or the new table.
+    Returns one row per table with its row count.
+    """
+    from orderflow.plans.replay import table_counts
+    from orderflow.streaming.control import new_work_dir
+    from orderflow.streaming.gold import GOLD_TABLES
+    from orderflow.streaming.keyed_table import KeyedTable
+
+    root = tables_root or new_work_dir(spark, "gold-backfill")
+    silver = OrderLayers(spark, base_dir).silver().persist()
+    try:
+        rebuilt = {
+            "revenue_by_category_5min": window_totals(silver, "order_timestamp", WINDOW, ["category"], revenue_aggs()),
+            "orders_by_region": group_totals(silver, ["region"], region_aggs()),
+            "top_products": group_totals(silver, ["product_name", "category"], product_aggs()),
+        }
+        out = []
+        for name, df in rebuilt.items():
+            table = KeyedTable(spark, f"{root}/{name}", GOLD_TABLES[name])
+            batches = table.committed_batches()
+            table.replace(df, (batches[-1] + 1) if batches else 0)
+            out.append((name, table.read()))
+    finally:
+        silver.unpersist()
+    return table_counts(out)

@@ -1,0 +1,59 @@
+"""The core jobs against reference SQL run by DuckDB over the same tables."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from orderflow.plans import reference_sql as ref
+from orderflow.plans import reports
+
+TABLES = ("order_feed", "landing_files", "job_runs")
+
+
+def duck(base_dir, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
+    return [tuple(r) for r in con.execute(sql).fetchall()]
+
+
+def norm(rows):
+    out = []
+    for r in rows:
+        out.append(tuple(round(v, 6) if isinstance(v, float) and not math.isnan(v) else v for v in r))
+    return sorted(out, key=repr)
+
+
+@pytest.fixture(params=["sf0.001", "odd"])
+def base_dir(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
+CASES = [
+    ("silver", reports.silver_refine,
+     ["order_id", "customer_name", "product_name", "category", "quantity", "unit_price", "total_amount", "region",
+      "payment_method", "order_status", "order_timestamp", "_raw", "_source_file"], ref.SILVER_ROWS_SQL),
+    ("quarantine", reports.quarantine_invalid,
+     ["order_id", "customer_name", "quantity", "order_timestamp", "_raw", "_source_file"], ref.QUARANTINE_ROWS_SQL),
+    ("cast", reports.cast_types, ["_raw", "order_timestamp", "quantity", "unit_price", "total_amount"],
+     ref.CAST_TYPES_SQL),
+    ("windows", reports.revenue_by_category_5min, None, ref.REVENUE_BY_CATEGORY_5MIN_SQL),
+    ("regions", reports.orders_by_region, None, ref.ORDERS_BY_REGION_SQL),
+    ("products", reports.product_totals, None, ref.PRODUCT_TOTALS_SQL),
+    ("corrupt", reports.corrupt_line_quarantine, None, ref.CORRUPT_LINES_SQL),
+    ("quarantined", reports.quarantined_records, None, ref.QUARANTINED_RECORDS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,cols,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, base_dir, name, job, cols, sql):
+    df = job(spark, base_dir)
+    if cols:
+        df = df.select(*cols)
+    got = norm(tuple(r) for r in df.collect())
+    want = norm(duck(base_dir, sql))
+    assert len(got) == len(want)
+    assert got == want
