@@ -20,13 +20,20 @@ from orderflow.plans.orders import FIXED_SCHEMA, LINEAGE, parse_bronze
 from orderflow.sources import fs
 from orderflow.sources.schema_inference import infer_schema, merge_schemas
 from orderflow.sources.schema_store import SchemaStore
-from orderflow.streaming.control import AVAILABLE_NOW, bind_checkpoint, with_trigger
+from orderflow.streaming.control import AVAILABLE_NOW, bind_checkpoint, bound_file_listing, with_trigger
 from orderflow.streaming.keyed_table import BATCH
 
 # Without a bound the file source forgets files older than seven days; landed files are
 # immutable and may arrive late, so remember them for ten years by default.
 DEFAULT_MAX_FILE_AGE = "3650d"
 
+# Landed files are small (a few lines each). Spark charges each file the open cost when it
+# packs files into read tasks; with its 4 MB default a batch of many small files becomes
+# thousands of tasks and as many output files. Charging 64 KB packs about 2,000 small
+# files per task instead. The session's own setting wins when it has one.
+DEFAULT_OPEN_COST_BYTES = 64 * 1024
+OPEN_COST = "spark.sql.files.openCostInBytes"
+
 
 def _strip_scheme(path: Column | str):
     pattern = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
@@ -69,6 +76,7 @@ def read_landing(spark: SparkSession, landing_path: str, max_files_per_trigger:
 
 def parse_landing_stream(spark: SparkSession, landing_path: str, schema: StructType = FIXED_SCHEMA) -> DataFrame:
     """Landed lines parsed with a fixed schema, blank lines dropped, the raw line kept."""
+    bound_file_listing(spark)
     lines = read_landing(spark, landing_path)
     return parse_bronze(lines, schema, source_file=F.col("_source_file")).drop("_source_file", "_ingest_ts")
 
@@ -81,7 +89,8 @@ class BronzeIngest:
     """
 
     def __init__(self, spark: SparkSession, landing: str, schema_store: str, checkpoint: str, table: str,
-                 seed: StructType = FIXED_SCHEMA, max_files_per_trigger: int | None = None):
+                 seed: StructType = FIXED_SCHEMA, max_files_per_trigger: int | None = None,
+                 open_cost_bytes: int = DEFAULT_OPEN_COST_BYTES):
         self.spark = spark
         self.landing = landing
         self.store = SchemaStore(spark, schema_store)
@@ -89,6 +98,7 @@ class BronzeIngest:
         self.table = table.rstrip("/")
         self.seed = seed
         self.max_files_per_trigger = max_files_per_trigger
+        self.open_cost_bytes = open_cost_bytes
 
     def schema(self) -> StructType:
         return self.store.latest() or self.seed
@@ -108,6 +118,9 @@ class BronzeIngest:
     def start(self, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
         fs.mkdirs(self.spark, self.table)
         bind_checkpoint(self.spark, self.checkpoint, self.table)
+        bound_file_listing(self.spark)
+        if self.spark.conf.get(OPEN_COST, None) is None:
+            self.spark.conf.set(OPEN_COST, str(self.open_cost_bytes))
         if self.store.latest() is None:
             self.store.save(self.seed)
         stream = read_landing(self.spark, self.landing, self.max_files_per_trigger)

@@ -62,3 +62,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     fs.mkdirs(spark, path)
     return path
+
+
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def bound_file_listing(spark: SparkSession) -> None:
+    """Bound the tasks Spark uses to list a batch's new files.
+
+    A file-source micro-batch lists its new files again when it is planned; Spark's default
+    runs one task per path (up to 10,000), so a backlog of many small landed files spends
+    most of its time scheduling tiny listing tasks. Unless the session sets the option, use
+    a few tasks per core instead.
+    """
+    if spark.conf.get(LISTING_PARALLELISM, None) is None:
+        spark.conf.set(LISTING_PARALLELISM, str(max(8, 4 * spark.sparkContext.defaultParallelism)))
