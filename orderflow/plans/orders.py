@@ -78,8 +78,10 @@ def parse_bronze(lines: DataFrame, schema: StructType, body: str = "body", sourc
     A line that is not a JSON object keeps null fields and its raw text in ``_raw``.
     """
     line = F.col(body)
+    # The parse is a one-element generator: filters on parsed fields (the validity rules)
+    # then stay above it, instead of being pushed down with a copy of the JSON parse each.
     parsed = lines.where(~is_blank(line)).select(
-        parse_object(line, schema).alias("_j"),
+        F.explode(F.array(parse_object(line, schema))).alias("_j"),
         strip_trailing_cr(line).alias("_raw"),
         (source_file if source_file is not None else F.lit(None).cast("string")).alias("_source_file"),
         (ingest_ts if ingest_ts is not None else F.current_timestamp()).alias("_ingest_ts"),
@@ -119,10 +121,18 @@ def cast_orders(bronze: DataFrame) -> DataFrame:
     })
 
 
-def refine(cast: DataFrame, rules: RuleSet = ORDER_RULES) -> tuple[DataFrame, DataFrame]:
+def refine(cast: DataFrame, rules: RuleSet = ORDER_RULES, columns: list[str] | None = None
+           ) -> tuple[DataFrame, DataFrame]:
     """(silver, quarantine): one valid row per order from the earliest landed file, and
-    every failing row with ``_failed_rules`` (repeats kept)."""
+    every failing row with ``_failed_rules`` (repeats kept).
+
+    With ``columns``, silver carries only those columns (plus the key): a consumer that
+    needs three columns then shuffles three columns through the de-duplication.
+    """
     valid, quarantine = split_valid(cast, rules)
+    if columns is not None:
+        keep = ["order_id", *[c for c in columns if c != "order_id"]]
+        valid = valid.select(*keep, *[c for c in FIRST_COPY if c not in keep])
     return keep_first(valid, ["order_id"], FIRST_COPY), quarantine
 
 
@@ -167,11 +177,12 @@ class OrderLayers:
     def validated(self) -> DataFrame:
         return validate(self.cast(), ORDER_RULES)
 
-    def silver_and_quarantine(self) -> tuple[DataFrame, DataFrame]:
-        return refine(self.cast())
+    def silver_and_quarantine(self, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+        return refine(self.cast(), columns=columns)
 
-    def silver(self) -> DataFrame:
-        return self.silver_and_quarantine()[0]
+    def silver(self, columns: list[str] | None = None) -> DataFrame:
+        """Silver rows; ``columns`` narrows them to what the consumer reads."""
+        return self.silver_and_quarantine(columns)[0]
 
     def quarantine(self) -> DataFrame:
         return self.silver_and_quarantine()[1]

@@ -101,29 +101,31 @@ def add_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_by_category_5min(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue and order count per category and 5-minute event-time window, over all silver."""
-    return window_totals(OrderLayers(spark, base_dir).silver(), "order_timestamp", WINDOW, ["category"], revenue_aggs())
+    silver = OrderLayers(spark, base_dir).silver(["category", "total_amount", "order_timestamp"])
+    return window_totals(silver, "order_timestamp", WINDOW, ["category"], revenue_aggs())
 
 
 def orders_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-time order count and revenue per region."""
-    return group_totals(OrderLayers(spark, base_dir).silver(), ["region"], region_aggs())
+    return group_totals(OrderLayers(spark, base_dir).silver(["region", "total_amount"]), ["region"], region_aggs())
 
 
 def product_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-time revenue and units per (product_name, category)."""
-    return group_totals(OrderLayers(spark, base_dir).silver(), ["product_name", "category"], product_aggs())
+    silver = OrderLayers(spark, base_dir).silver(["product_name", "category", "total_amount", "quantity"])
+    return group_totals(silver, ["product_name", "category"], product_aggs())
 
 
 def flatten_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each silver row's 5-minute window as two timestamp columns."""
-    silver = OrderLayers(spark, base_dir).silver()
+    silver = OrderLayers(spark, base_dir).silver(["category", "order_timestamp"])
     w = F.window("order_timestamp", WINDOW)
     return silver.select("order_id", "category", w.start.alias("window_start"), w.end.alias("window_end"))
 
 
 def filter_recent(spark: SparkSession, base_dir: str, now: datetime | None = None) -> DataFrame:
     """Silver rows stamped at or after ``now`` minus five minutes (default: latest stamp)."""
-    silver = OrderLayers(spark, base_dir).silver().select("order_id", "order_timestamp")
+    silver = OrderLayers(spark, base_dir).silver(["order_timestamp"]).select("order_id", "order_timestamp")
     return since(silver, "order_timestamp", "5 MINUTES", now)
 
 
@@ -147,7 +149,7 @@ def upsert_regions(spark: SparkSession, base_dir: str, cutoff: datetime = DEFAUL
     cutoff, its totals over all silver; the merge replaces matching keys (null matching
     null) and inserts the rest, which equals the totals over all silver.
     """
-    silver = OrderLayers(spark, base_dir).silver()
+    silver = OrderLayers(spark, base_dir).silver(["region", "total_amount", "_landed_at"])
     cut = F.lit(cutoff).cast("timestamp")
     target = group_totals(silver.where(F.col("_landed_at") < cut), ["region"], region_aggs())
     touched = silver.where(F.col("_landed_at") >= cut).select("region").distinct()
@@ -217,7 +219,7 @@ def producer_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(is_blank(body)).alias("blank_lines"),
         F.count_if(~is_blank(body) & ~is_json_object(body)).alias("corrupt_lines"),
     )
-    silver, quarantine = layers.silver_and_quarantine()
+    silver, quarantine = layers.silver_and_quarantine(["_producer"])
     q = quarantine.groupBy(F.col("_producer").alias("producer")).agg(F.count(F.lit(1)).alias("quarantined_rows"))
     s = silver.groupBy(F.col("_producer").alias("producer")).agg(F.count(F.lit(1)).alias("silver_rows"))
     out = files.join(line_stats, "producer", "left").join(q, "producer", "left").join(s, "producer", "left")
@@ -230,7 +232,7 @@ def producer_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clock_skew_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver orders stamped after their file landed, with the skew in seconds."""
-    silver = OrderLayers(spark, base_dir).silver()
+    silver = OrderLayers(spark, base_dir).silver(["order_timestamp", "_landed_at", "_producer"])
     skew = (F.unix_micros("order_timestamp") - F.unix_micros("_landed_at")) / F.lit(1_000_000.0)
     return silver.where(F.col("order_timestamp") > F.col("_landed_at")).select(
         "order_id", "order_timestamp", F.col("_landed_at").alias("landed_at"),
@@ -261,7 +263,7 @@ def layer_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     files = layers.table("landing_files").select(day.alias("landed_date")).distinct()
     validated = layers.validated()
     valid = validated.where("is_valid")
-    silver = keep_first(valid.drop("is_valid", "failed_rules"), ["order_id"], FIRST_COPY)
+    silver = keep_first(valid.select("order_id", *FIRST_COPY), ["order_id"], FIRST_COPY)
     q = validated.where(~F.col("is_valid")).groupBy(F.to_date("_landed_at").alias("landed_date")).agg(
         F.count(F.lit(1)).alias("quarantine_rows"))
     v = valid.groupBy(F.to_date("_landed_at").alias("landed_date")).agg(F.count(F.lit(1)).alias("valid_rows"))
@@ -285,7 +287,7 @@ def ingest_latency_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
     ``percentile_approx`` keeps a bounded sketch per group, so a busy hour costs no more
     memory than a quiet one; ``accuracy`` bounds the rank error to 1/accuracy.
     """
-    silver = OrderLayers(spark, base_dir).silver()
+    silver = OrderLayers(spark, base_dir).silver(["order_timestamp", "_landed_at"])
     delay = (F.unix_micros("_landed_at") - F.unix_micros("order_timestamp")) / F.lit(1_000_000.0)
     q = F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy)
     per = silver.groupBy(F.date_trunc("hour", "_landed_at").alias("landed_hour")).agg(
