@@ -9,7 +9,7 @@ DuckDB's JSON functions, and de-duplication uses a window instead of an aggregat
 # casts applied, plus the landing columns used for ordering and grouping.
 CAST_BRONZE_CTE = r"""
 WITH lines AS (
-  SELECT f.line_id, f.line_no, f.body, l.file_name, l.landed_at, l.producer
+  SELECT f.line_id, f.file_id, f.line_no, f.body, l.file_name, l.landed_at, l.producer
   FROM order_feed f JOIN landing_files l ON f.file_id = l.file_id
   WHERE NOT regexp_matches(f.body, '^\s*$')
 ), objs AS (
@@ -17,7 +17,7 @@ WITH lines AS (
 ), docs AS (
   SELECT *, CASE WHEN is_obj THEN body END AS doc FROM objs
 ), raw_fields AS (
-  SELECT line_id, line_no, file_name, landed_at, producer,
+  SELECT line_id, file_id, line_no, file_name, landed_at, producer,
     regexp_replace(body, '\r$', '') AS _raw,
     json_extract_string(doc, '$.order_id') AS order_id,
     json_extract_string(doc, '$.customer_name') AS customer_name,
@@ -32,7 +32,7 @@ WITH lines AS (
     json_extract_string(doc, '$.order_timestamp') AS ts
   FROM docs
 ), cast_bronze AS (
-  SELECT line_id, line_no, file_name, landed_at, producer, _raw, order_id, customer_name, product_name,
+  SELECT line_id, file_id, line_no, file_name, landed_at, producer, _raw, order_id, customer_name, product_name,
     category, region, payment_method, order_status,
     CASE WHEN regexp_matches(q, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')
          THEN try_cast(trunc(try_cast(q AS DOUBLE)) AS INTEGER) END AS quantity,
@@ -98,3 +98,64 @@ WHERE NOT regexp_matches(f.body, '^\s*$')
 QUARANTINED_RECORDS_SQL = CAST_BRONZE_CTE + """
 SELECT count(*) AS quarantined_records FROM checked WHERE NOT is_valid
 """
+
+# The scheduled job replayed from its run log: each file goes to the first successful
+# bronze attempt starting after it landed, each bronze attempt to the next successful
+# silver attempt, and each silver attempt to the next successful gold attempt (ASOF joins).
+REPLAY_CTE = CAST_BRONZE_CTE.rstrip().rstrip(")") + r"""), attempts AS (
+  SELECT task, attempt_id, started_at FROM job_runs WHERE status = 'SUCCEEDED' AND started_at IS NOT NULL
+), bronze_att AS (SELECT attempt_id, started_at FROM attempts WHERE task = 'bronze_ingest'
+), silver_att AS (SELECT attempt_id, started_at FROM attempts WHERE task = 'silver_refine'
+), gold_att AS (SELECT attempt_id, started_at FROM attempts WHERE task = 'gold_aggregate'
+), file_batch AS (
+  SELECT l.file_id, b.attempt_id AS bronze_id, b.started_at AS bronze_at
+  FROM landing_files l ASOF JOIN bronze_att b ON l.landed_at < b.started_at
+), b2s AS (
+  SELECT b.attempt_id AS bronze_id, s.attempt_id AS silver_id, s.started_at AS silver_at
+  FROM bronze_att b ASOF JOIN silver_att s ON b.started_at < s.started_at
+), s2g AS (
+  SELECT s.attempt_id AS silver_id, g.attempt_id AS gold_id, g.started_at AS gold_at
+  FROM silver_att s ASOF JOIN gold_att g ON s.started_at < g.started_at
+), taken AS (
+  SELECT c.*, fb.bronze_id, b2s.silver_id, s2g.gold_id, s2g.gold_at
+  FROM checked c JOIN file_batch fb ON c.file_id = fb.file_id
+  LEFT JOIN b2s ON fb.bronze_id = b2s.bronze_id
+  LEFT JOIN s2g ON b2s.silver_id = s2g.silver_id
+), replay_silver AS (
+  SELECT * FROM taken WHERE is_valid AND silver_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at, line_id) = 1
+), gold_in AS (
+  SELECT *, make_timestamp((epoch_us(order_timestamp) // 300000000) * 300000000) AS window_start,
+         make_timestamp((epoch_us(order_timestamp) // 300000000) * 300000000 + 300000000) AS window_end
+  FROM replay_silver WHERE gold_id IS NOT NULL
+), batch_max AS (
+  SELECT gold_id, max(order_timestamp) AS batch_max_event FROM gold_in GROUP BY gold_id
+), watermarks AS (
+  SELECT g.attempt_id, g.started_at, m.batch_max_event,
+         date_trunc('millisecond', max(m.batch_max_event) OVER (ORDER BY g.started_at, g.attempt_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - INTERVAL 10 MINUTE AS watermark
+  FROM gold_att g LEFT JOIN batch_max m ON g.attempt_id = m.gold_id
+), counted AS (
+  SELECT i.* FROM gold_in i JOIN watermarks w ON i.gold_id = w.attempt_id
+  WHERE w.watermark IS NULL OR i.window_end > w.watermark
+)
+"""
+
+STREAM_WATERMARK_SQL = REPLAY_CTE + """
+SELECT attempt_id, watermark, batch_max_event FROM watermarks
+"""
+
+GOLD_WINDOWED_REPLAY_SQL = REPLAY_CTE + """
+SELECT window_start, window_end, category, CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS revenue,
+       count(order_id) AS order_count
+FROM counted GROUP BY ALL
+"""
+
+APPEND_STREAM_SQL = REPLAY_CTE + """
+SELECT b.attempt_id, count(t.line_id) AS rows_appended
+FROM bronze_att b LEFT JOIN taken t ON t.bronze_id = b.attempt_id GROUP BY b.attempt_id
+"""
+
+REVENUE_TIMELINE_SQL = GOLD_WINDOWED_REPLAY_SQL.rstrip() + """
+ORDER BY window_start DESC, category ASC NULLS LAST
+"""

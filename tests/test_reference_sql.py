@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from orderflow.plans import reference_sql as ref
-from orderflow.plans import reports
+from orderflow.plans import replay, reports
 
 TABLES = ("order_feed", "landing_files", "job_runs")
 
@@ -45,6 +45,9 @@ CASES = [
     ("products", reports.product_totals, None, ref.PRODUCT_TOTALS_SQL),
     ("corrupt", reports.corrupt_line_quarantine, None, ref.CORRUPT_LINES_SQL),
     ("quarantined", reports.quarantined_records, None, ref.QUARANTINED_RECORDS_SQL),
+    ("watermarks", replay.stream_watermark, None, ref.STREAM_WATERMARK_SQL),
+    ("windowed_replay", replay.gold_category_revenue_stream, None, ref.GOLD_WINDOWED_REPLAY_SQL),
+    ("appended", replay.append_stream, None, ref.APPEND_STREAM_SQL),
 ]
 
 
