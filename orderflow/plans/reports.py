@@ -385,8 +385,8 @@ def gold_batch_backfill(spark: SparkSession, base_dir: str, tables_root: str | N
         out = []
         for name, df in rebuilt.items():
             table = KeyedTable(spark, f"{root}/{name}", GOLD_TABLES[name])
-            batches = table.committed_batches()
-            table.replace(df, (batches[-1] + 1) if batches else 0)
+            last = table.last_id()
+            table.replace(df, (last + 1) if last is not None else 0)
             out.append((name, table.read()))
     finally:
         silver.unpersist()

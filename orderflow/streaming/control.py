@@ -77,3 +77,18 @@ def bound_file_listing(spark: SparkSession) -> None:
     """
     if spark.conf.get(LISTING_PARALLELISM, None) is None:
         spark.conf.set(LISTING_PARALLELISM, str(max(8, 4 * spark.sparkContext.defaultParallelism)))
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    De-duplication remembers every key it has seen, so its state grows with the data; the
+    RocksDB provider keeps it on local disk with only a cache in memory. The provider is
+    recorded in each checkpoint when a query first starts.
+    """
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from orderflow.functions.windows import flatten_window
 from orderflow.plans.orders import WATERMARK_DELAY, WINDOW, product_aggs, region_aggs, revenue_aggs
 from orderflow.sources import fs
-from orderflow.streaming.control import AVAILABLE_NOW, bind_checkpoint, with_trigger
+from orderflow.streaming.control import AVAILABLE_NOW, bind_checkpoint, use_rocksdb_state, with_trigger
 from orderflow.streaming.keyed_table import KeyedTable
 
 
@@ -44,16 +44,25 @@ GOLD_TABLES = {
 }
 
 
-def upsert_sink(table: KeyedTable):
-    """A ``foreachBatch`` function storing each batch's changed totals in ``table``."""
+# Fold a keyed table's batch folders into a snapshot after this many batches.
+COMPACT_EVERY = 50
+
+
+def upsert_sink(table: KeyedTable, compact_every: int = COMPACT_EVERY):
+    """A ``foreachBatch`` function storing each batch's changed totals in ``table`` and
+    compacting it every ``compact_every`` batches (idempotent, so safe under replay)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact()
     return write
 
 
-def start_keyed(df: DataFrame, table: KeyedTable, checkpoint: str, trigger: str) -> StreamingQuery:
+def start_keyed(df: DataFrame, table: KeyedTable, checkpoint: str, trigger: str,
+                compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     bind_checkpoint(df.sparkSession, checkpoint, table.path)
-    writer = df.writeStream.outputMode("update").foreachBatch(upsert_sink(table)).option(
+    use_rocksdb_state(df.sparkSession)
+    writer = df.writeStream.outputMode("update").foreachBatch(upsert_sink(table, compact_every)).option(
         "checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
 

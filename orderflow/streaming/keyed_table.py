@@ -2,22 +2,28 @@
 
 Each micro-batch writes its changed rows (complete new values, never increments) to its
 own folder ``batch=<id>``. A reader takes, per key, the row of the highest batch, so an
-upsert costs only the size of the batch. Spark's commit protocol makes a batch folder
-visible only when its write job commits; a replayed batch whose folder is already
-committed is skipped, so a crash between the write and the stream's commit repeats
-nothing. ``compact`` folds the batches into a snapshot to keep reads cheap, and
-``replace`` atomically supersedes every earlier batch (a backfill).
+upsert costs only the size of the batch. Spark's commit protocol makes a folder visible
+only when its write job commits (``_SUCCESS``); a replayed batch whose folder is already
+committed is not written again, so a crash between the write and the stream's commit
+repeats nothing.
+
+``compact`` folds everything up to the latest batch into ``snapshot=<id>``; readers start
+from the newest committed snapshot and apply only later batches, so read cost stays
+bounded on a long-running stream. ``replace`` writes a snapshot from a rebuilt DataFrame,
+which atomically supersedes every earlier batch (a backfill).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.sources import fs
 
 BATCH = "batch"
-SNAPSHOT_MARKER = "_SNAPSHOT"
+SNAPSHOT = "snapshot"
 
 
 class KeyedTable:
@@ -26,18 +32,28 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = keys
 
-    def _dir(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH}={batch_id}"
+    def _dir(self, batch_id: int, kind: str = BATCH) -> str:
+        return f"{self.path}/{kind}={batch_id}"
 
-    def committed_batches(self) -> list[int]:
+    def _committed(self, kind: str) -> list[int]:
         out = []
         for name in fs.list_names(self.spark, self.path, dirs_only=True):
-            if name.startswith(f"{BATCH}=") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if name.startswith(f"{kind}=") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
+    def committed_batches(self) -> list[int]:
+        return self._committed(BATCH)
+
+    def snapshots(self) -> list[int]:
+        return self._committed(SNAPSHOT)
+
+    def last_id(self) -> int | None:
+        ids = self.committed_batches() + self.snapshots()
+        return max(ids) if ids else None
+
     def exists(self) -> bool:
-        return bool(self.committed_batches())
+        return self.last_id() is not None
 
     def write_batch(self, df: DataFrame, batch_id: int) -> bool:
         """Store one batch of changed rows; empty batches write and create nothing.
@@ -57,29 +73,34 @@ class KeyedTable:
         finally:
             df.unpersist()
 
-    def replace(self, df: DataFrame, batch_id: int) -> None:
-        """Make ``df`` the whole table from ``batch_id`` on, superseding earlier batches."""
-        target = self._dir(batch_id)
-        df.write.mode("overwrite").parquet(target)
-        fs.write_text(self.spark, f"{target}/{SNAPSHOT_MARKER}", "")
+    def replace(self, df: DataFrame, as_of: int) -> None:
+        """Make ``df`` the whole table as of batch ``as_of``; later batches still apply."""
+        df.write.mode("overwrite").parquet(self._dir(as_of, SNAPSHOT))
 
     def read(self, upto_batch: int | None = None) -> DataFrame | None:
         """The table's state (latest row per key, null keys matching), optionally as of a batch."""
-        batches = [b for b in self.committed_batches() if upto_batch is None or b <= upto_batch]
-        if not batches:
+        def within(i: int) -> bool:
+            return upto_batch is None or i <= upto_batch
+
+        snaps = [s for s in self.snapshots() if within(s)]
+        base = snaps[-1] if snaps else None
+        batches = [b for b in self.committed_batches() if within(b) and (base is None or b > base)]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(self._dir(base, SNAPSHOT)).withColumn(BATCH, F.lit(base)))
+        if batches:
+            parts.append(self.spark.read.option("basePath", self.path).option("mergeSchema", "true")
+                         .parquet(*[self._dir(b) for b in batches]))
+        if not parts:
             return None
-        snapshots = [b for b in batches if fs.exists(self.spark, f"{self._dir(b)}/{SNAPSHOT_MARKER}")]
-        start = snapshots[-1] if snapshots else batches[0]
-        paths = [self._dir(b) for b in batches if b >= start]
-        df = self.spark.read.option("basePath", self.path).option("mergeSchema", "true").parquet(*paths)
+        df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         values = [c for c in df.columns if c not in (*self.keys, BATCH)]
         latest = df.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def compact(self) -> None:
-        """Fold all committed batches into one snapshot at the latest batch id + 1."""
-        state = self.read()
-        if state is None:
+        """Fold all committed batches into a snapshot at the latest batch id."""
+        last = self.last_id()
+        if last is None or last in self.snapshots():
             return
-        nxt = self.committed_batches()[-1] + 1
-        self.replace(state, nxt)
+        self.replace(self.read(), last)

@@ -66,9 +66,15 @@ def test_keyed_table_replay_and_snapshots(spark, scratch):
     assert state == {"a": 3, None: 4}
     assert {r.k: r.v for r in table.read(upto_batch=1).collect()} == {"a": 1, None: 2}
     table.compact()
+    assert table.snapshots() == [2]
     assert {r.k: r.v for r in table.read().collect()} == state
+    table.write_batch(spark.createDataFrame([("b", 7)], "k string, v int"), 3)
+    assert {r.k: r.v for r in table.read().collect()} == {"a": 3, None: 4, "b": 7}
+    assert {r.k: r.v for r in table.read(upto_batch=1).collect()} == {"a": 1, None: 2}
     table.replace(spark.createDataFrame([("z", 0)], "k string, v int"), 10)
     assert {r.k: r.v for r in table.read().collect()} == {"z": 0}
+    table.write_batch(spark.createDataFrame([("z", 5)], "k string, v int"), 11)
+    assert {r.k: r.v for r in table.read().collect()} == {"z": 5}
 
 
 def test_checkpoint_refuses_other_sink(spark, scratch):
