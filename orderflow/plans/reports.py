@@ -313,14 +313,15 @@ def schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def infer_schema_report(spark: SparkSession, base_dir: str, store_path: str | None = None) -> DataFrame:
-    """The inferred type of every top-level field; the schema is stored when a path is given."""
+    """The inferred type of every top-level field, stored as a new schema version where a
+    stream can reload it (a new folder under the work root unless ``store_path`` is given)."""
     from orderflow.sources.schema_store import SchemaStore
+    from orderflow.streaming.control import new_work_dir
 
     layers = OrderLayers(spark, base_dir)
     rows = [(r["path"], r["kinds"]) for r in path_kinds(layers.table("order_feed")).collect()]
     schema = schema_from_kinds(rows)
-    if store_path:
-        SchemaStore(spark, store_path).save(schema)
+    SchemaStore(spark, store_path or f"{new_work_dir(spark, 'schema')}/bronze").save(schema)
     return spark.createDataFrame(
         [(f.name, f.dataType.simpleString()) for f in schema.fields], "field_name string, data_type string"
     )
@@ -340,9 +341,15 @@ def evolve_schema_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def append_merge_schema(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per bronze column: rows with a value and the first landing time that gave one."""
-    bronze = OrderLayers(spark, base_dir).bronze()
-    cols = ORDER_SCHEMA.names
+    """Per column of the grown bronze table: rows with a value and the first landing time
+    that gave one. The table's columns are the eleven order fields grown by inference."""
+    from orderflow.plans.orders import FIXED_SCHEMA
+    from orderflow.sources.schema_inference import infer_schema, merge_schemas
+
+    layers = OrderLayers(spark, base_dir)
+    grown = merge_schemas(merge_schemas(FIXED_SCHEMA, ORDER_SCHEMA), infer_schema(layers.table("order_feed")))
+    bronze = OrderLayers(spark, base_dir, grown).bronze()
+    cols = grown.names
     aggs = []
     for i, c in enumerate(cols):
         present = F.col(c).isNotNull()
@@ -391,3 +398,50 @@ def gold_batch_backfill(spark: SparkSession, base_dir: str, tables_root: str | N
     finally:
         silver.unpersist()
     return table_counts(out)
+
+
+def redelivered_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files whose content repeats an earlier file exactly, with the original and the delay.
+
+    Each file gets a fingerprint from two independent 64-bit hashes of every (line_no,
+    body), summed, plus its line count; the sum does not depend on row order, so no file's
+    lines are ever gathered in one place. Files with the same fingerprint are copies; the
+    earliest landed (then smallest name) is the original. Empty files are not compared.
+    """
+    layers = OrderLayers(spark, base_dir)
+    lines = layers.table("order_feed")
+    fingerprints = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.xxhash64("line_no", "body").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash("line_no", "body").cast("decimal(38,0)")).alias("h2"),
+    )
+    files = layers.table("landing_files").select("file_id", "file_name", "landed_at", "producer")
+    printed = files.join(fingerprints, "file_id")
+    key = ["lines", "h1", "h2"]
+    originals = printed.groupBy(*key).agg(
+        F.min_by(F.struct("file_name", "landed_at"), F.struct("landed_at", "file_name")).alias("o"),
+        F.count(F.lit(1)).alias("copies"),
+    ).where("copies > 1")
+    copies = printed.join(originals, key).where(F.col("file_name") != F.col("o.file_name"))
+    delay = (F.unix_micros("landed_at") - F.unix_micros("o.landed_at")) / F.lit(1_000_000.0)
+    return copies.select(
+        "file_name", "producer", "landed_at", F.col("o.file_name").alias("original_file"),
+        F.col("o.landed_at").alias("original_landed_at"), delay.alias("delay_seconds"),
+        F.col("lines").cast("bigint").alias("lines"),
+    )
+
+
+def order_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How orders sent again changed status: per (first, latest) status pair, the orders.
+
+    Silver keeps an order's first valid copy, so later status updates never reach the gold
+    tables; this counts them. Over bronze rows with an order id and a status, the first
+    and latest copies by landing order; orders whose status did not change are left out.
+    """
+    bronze = OrderLayers(spark, base_dir).bronze().where(
+        F.col("order_id").isNotNull() & F.col("order_status").isNotNull())
+    pos = F.struct("_landed_at", "_line_id")
+    per = bronze.groupBy("order_id").agg(
+        F.min_by("order_status", pos).alias("first_status"), F.max_by("order_status", pos).alias("latest_status"))
+    changed = per.where(F.col("first_status") != F.col("latest_status"))
+    return changed.groupBy("first_status", "latest_status").agg(F.count(F.lit(1)).alias("orders"))
