@@ -35,15 +35,20 @@ from orderflow.plans.orders import (
     bronze_from_lines,
     cast_orders,
     product_aggs,
+    refine,
     region_aggs,
     revenue_aggs,
 )
+from orderflow.streaming.control import work_root
 
 TASKS = ["bronze_ingest", "silver_refine", "gold_aggregate"]
 BRONZE, SILVER, GOLD = (f"{t}_attempt_id" for t in TASKS)
 BRONZE_AT, SILVER_AT, GOLD_AT = (f"{t}_started_at" for t in TASKS)
 BATCH_COLS = [BRONZE, BRONZE_AT, SILVER, SILVER_AT, GOLD, GOLD_AT]
 
+# Silver columns the gold reports read.
+GOLD_COLUMNS = ["order_timestamp", "category", "region", "product_name", "total_amount", "quantity", GOLD, GOLD_AT]
+
 
 class ScheduledRun:
     """The tables of the scheduled pipeline, derived from the landed lines and the run log."""
@@ -52,6 +57,7 @@ class ScheduledRun:
         self.spark = spark
         self.layers = OrderLayers(spark, base_dir)
         self.job_runs = self.layers.table("job_runs")
+        self._gold_input: DataFrame | None = None
 
     # -- attempts and assignments --------------------------------------------------
 
@@ -86,10 +92,21 @@ class ScheduledRun:
         return keep_first(valid, ["order_id"], FIRST_COPY), quarantine
 
     def gold_input(self) -> DataFrame:
-        """Silver rows taken by gold attempts, with their window."""
-        silver = self.refined()[0].where(F.col(GOLD).isNotNull())
-        w = F.window("order_timestamp", WINDOW)
-        return silver.withColumns({"window_start": w.start, "window_end": w.end})
+        """Silver rows taken by gold attempts, with their window, narrowed to the columns the
+        gold reports read.
+
+        Both the per-batch watermarks and the rows they judge come from this frame, so it
+        is materialised once with a reliable checkpoint (in the cluster's checkpoint
+        folder) instead of running the parse and de-duplication twice.
+        """
+        if self._gold_input is None:
+            work_root(self.spark)
+            cast = cast_orders(self.bronze()).where(F.col(SILVER).isNotNull())
+            silver = refine(cast, columns=GOLD_COLUMNS)[0].where(F.col(GOLD).isNotNull())
+            w = F.window("order_timestamp", WINDOW)
+            rows = silver.withColumns({"window_start": w.start, "window_end": w.end})
+            self._gold_input = rows.select("order_id", *GOLD_COLUMNS, "window_start", "window_end").checkpoint()
+        return self._gold_input
 
     def watermarks(self) -> DataFrame:
         """Per successful gold attempt: latest event time taken and the watermark it used."""
