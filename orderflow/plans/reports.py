@@ -78,10 +78,30 @@ def declarative_deduped(layers: OrderLayers) -> DataFrame:
     return keep_first(layers.cast(), ["order_id"], FIRST_COPY)
 
 
-def rule_driven_medallion(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Declarative silver: de-duplicate first, then drop rows failing the three rules."""
+def rule_driven_medallion(spark: SparkSession, base_dir: str, tables_root: str | None = None) -> DataFrame:
+    """Declarative variant: de-duplicate first, count failures per rule, drop rows failing
+    the three rules, and write silver, the rule metrics and the three gold tables.
+
+    Returns the silver table as written. Rows with a null event time fall in no window but
+    count in the region and product totals.
+    """
+    from orderflow.streaming.control import new_work_dir
+    from orderflow.streaming.gold import GOLD_TABLES
+    from orderflow.streaming.keyed_table import KeyedTable
+
+    root = tables_root or new_work_dir(spark, "rule-driven")
     deduped = declarative_deduped(OrderLayers(spark, base_dir))
-    return expect_or_drop(deduped, DECLARATIVE_RULES).select(*CAST_COLUMNS)
+    rule_metrics(deduped, DECLARATIVE_RULES).write.mode("overwrite").parquet(f"{root}/expectation_metrics")
+    expect_or_drop(deduped, DECLARATIVE_RULES).select(*CAST_COLUMNS).write.mode("overwrite").parquet(f"{root}/silver")
+    silver = spark.read.parquet(f"{root}/silver")
+    gold = {
+        "revenue_by_category_5min": window_totals(silver, "order_timestamp", WINDOW, ["category"], revenue_aggs()),
+        "orders_by_region": group_totals(silver, ["region"], region_aggs()),
+        "top_products": group_totals(silver, ["product_name", "category"], product_aggs()),
+    }
+    for name, df in gold.items():
+        KeyedTable(spark, f"{root}/{name}", GOLD_TABLES[name]).replace(df, 0)
+    return silver
 
 
 def expectation_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
