@@ -29,6 +29,7 @@ from orderflow.plans.orders import (
     region_aggs,
     revenue_aggs,
 )
+from orderflow.sources.feed import spread
 from orderflow.sources.schema_inference import object_lines, path_kinds, schema_from_kinds, top_level_fields
 
 CAST_COLUMNS = bronze_columns(ORDER_SCHEMA)
@@ -339,7 +340,7 @@ def infer_schema_report(spark: SparkSession, base_dir: str, store_path: str | No
     from orderflow.streaming.control import new_work_dir
 
     layers = OrderLayers(spark, base_dir)
-    rows = [(r["path"], r["kinds"]) for r in path_kinds(layers.table("order_feed")).collect()]
+    rows = [(r["path"], r["kinds"]) for r in path_kinds(spread(layers.table("order_feed"))).collect()]
     schema = schema_from_kinds(rows)
     SchemaStore(spark, store_path or f"{new_work_dir(spark, 'schema')}/bronze").save(schema)
     return spark.createDataFrame(
@@ -367,7 +368,7 @@ def append_merge_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     from orderflow.sources.schema_inference import infer_schema, merge_schemas
 
     layers = OrderLayers(spark, base_dir)
-    grown = merge_schemas(merge_schemas(FIXED_SCHEMA, ORDER_SCHEMA), infer_schema(layers.table("order_feed")))
+    grown = merge_schemas(merge_schemas(FIXED_SCHEMA, ORDER_SCHEMA), infer_schema(spread(layers.table("order_feed"))))
     bronze = OrderLayers(spark, base_dir, grown).bronze()
     cols = grown.names
     aggs = []

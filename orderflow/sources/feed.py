@@ -17,6 +17,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A table written as a few large row groups is read by a few tasks, and everything up to
+    the first shuffle (JSON parsing, validation, partial aggregation) would run there.
+    When the scan already has enough splits, as a large table does, nothing is added.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def landed_lines(order_feed: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Every landed line with its file's name, landing time and producer.
 
@@ -24,4 +37,5 @@ def landed_lines(order_feed: DataFrame, landing_files: DataFrame) -> DataFrame:
     thousands of lines is a skewed key that adaptive execution splits.
     """
     files = landing_files.select("file_id", "file_name", "landed_at", "producer")
-    return order_feed.select("line_id", "file_id", "line_no", "body").join(files, "file_id")
+    lines = spread(order_feed.select("line_id", "file_id", "line_no", "body"))
+    return lines.join(files, "file_id")
