@@ -30,7 +30,7 @@ from orderflow.plans.orders import (
     revenue_aggs,
 )
 from orderflow.sources.feed import spread
-from orderflow.sources.schema_inference import object_lines, path_kinds, schema_from_kinds, top_level_fields
+from orderflow.sources.schema_inference import infer_schema, object_lines, top_level_fields
 
 CAST_COLUMNS = bronze_columns(ORDER_SCHEMA)
 
@@ -340,8 +340,7 @@ def infer_schema_report(spark: SparkSession, base_dir: str, store_path: str | No
     from orderflow.streaming.control import new_work_dir
 
     layers = OrderLayers(spark, base_dir)
-    rows = [(r["path"], r["kinds"]) for r in path_kinds(spread(layers.table("order_feed"))).collect()]
-    schema = schema_from_kinds(rows)
+    schema = infer_schema(spread(layers.table("order_feed")))
     SchemaStore(spark, store_path or f"{new_work_dir(spark, 'schema')}/bronze").save(schema)
     return spark.createDataFrame(
         [(f.name, f.dataType.simpleString()) for f in schema.fields], "field_name string, data_type string"
@@ -365,7 +364,7 @@ def append_merge_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per column of the grown bronze table: rows with a value and the first landing time
     that gave one. The table's columns are the eleven order fields grown by inference."""
     from orderflow.plans.orders import FIXED_SCHEMA
-    from orderflow.sources.schema_inference import infer_schema, merge_schemas
+    from orderflow.sources.schema_inference import merge_schemas
 
     layers = OrderLayers(spark, base_dir)
     grown = merge_schemas(merge_schemas(FIXED_SCHEMA, ORDER_SCHEMA), infer_schema(spread(layers.table("order_feed"))))
