@@ -31,7 +31,6 @@ from orderflow.plans.orders import (
     WATERMARK_DELAY,
     WINDOW,
     OrderLayers,
-    bronze_columns,
     bronze_from_lines,
     cast_orders,
     product_aggs,

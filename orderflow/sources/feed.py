@@ -9,7 +9,6 @@ helpers read those tables and join them into one row per landed line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

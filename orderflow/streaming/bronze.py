@@ -10,6 +10,8 @@ in them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,26 +37,16 @@ DEFAULT_OPEN_COST_BYTES = 64 * 1024
 OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
-def _strip_scheme(path: Column | str):
-    pattern = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
-    if isinstance(path, str):
-        import re
-
-        return re.sub(pattern, "", path)
-    return F.regexp_replace(path, pattern, "")
+_SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 
 
 def relative_path(file_path: Column, root: str) -> Column:
-    """A file's path relative to the landing root, whatever URI form either is written in."""
-    local = F.coalesce(F.try_url_decode(_strip_scheme(file_path)), _strip_scheme(file_path))
-    root_local = _strip_scheme(root).rstrip("/")
-    return F.regexp_replace(local, "^/*" + _escape(root_local.lstrip("/")) + "/", "")
-
-
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
+    """A file's path relative to the landing root, whatever URI form either is written in
+    (``file:/x``, ``file:///x``, ``s3a://bucket/x`` or a bare path)."""
+    local = F.regexp_replace(file_path, _SCHEME, "")
+    local = F.coalesce(F.try_url_decode(local), local)
+    root_local = re.sub(_SCHEME, "", root).rstrip("/").lstrip("/")
+    return F.regexp_replace(local, "^/*" + re.escape(root_local) + "/", "")
 
 
 def read_landing(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None,

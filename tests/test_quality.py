@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderflow.operators.aggregate import group_totals, window_totals
 from orderflow.operators.dedupe import keep_first
