@@ -92,8 +92,9 @@ def rule_driven_medallion(spark: SparkSession, base_dir: str, tables_root: str |
 
     root = tables_root or new_work_dir(spark, "rule-driven")
     deduped = declarative_deduped(OrderLayers(spark, base_dir))
-    rule_metrics(deduped, DECLARATIVE_RULES).write.mode("overwrite").parquet(f"{root}/expectation_metrics")
-    expect_or_drop(deduped, DECLARATIVE_RULES).select(*CAST_COLUMNS).write.mode("overwrite").parquet(f"{root}/silver")
+    rule_metrics(deduped, DECLARATIVE_RULES).write.mode("errorifexists").parquet(f"{root}/expectation_metrics")
+    expect_or_drop(deduped, DECLARATIVE_RULES).select(*CAST_COLUMNS).write.mode("errorifexists").parquet(
+        f"{root}/silver")
     silver = spark.read.parquet(f"{root}/silver")
     gold = {
         "revenue_by_category_5min": window_totals(silver, "order_timestamp", WINDOW, ["category"], revenue_aggs()),
@@ -101,7 +102,9 @@ def rule_driven_medallion(spark: SparkSession, base_dir: str, tables_root: str |
         "top_products": group_totals(silver, ["product_name", "category"], product_aggs()),
     }
     for name, df in gold.items():
-        KeyedTable(spark, f"{root}/{name}", GOLD_TABLES[name]).replace(df, 0)
+        table = KeyedTable(spark, f"{root}/{name}", GOLD_TABLES[name])
+        last = table.last_id()
+        table.replace(df, (last + 1) if last is not None else 0)
     return silver
 
 

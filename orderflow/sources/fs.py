@@ -36,7 +36,10 @@ def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: a hidden temporary file renamed into place."""
+    """Write a new small text file atomically: a hidden temporary file renamed into place.
+
+    An existing file is never replaced.
+    """
     fs, p = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
@@ -45,10 +48,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not publish {path}")
+    if fs.exists(p) or not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        raise FileExistsError(f"could not publish {path}: it exists")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -61,8 +63,3 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
     return bytes(data).decode("utf-8")
 
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a path this library created earlier in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)

@@ -103,7 +103,7 @@ class BronzeIngest:
             grown = merge_schemas(self.schema(), infer_schema(lines))
             self.store.save(grown)
             rows = parse_bronze(lines, grown, source_file=F.col("_source_file"))
-            rows.select(*grown.names, *LINEAGE).write.mode("overwrite").parquet(f"{self.table}/{BATCH}={batch_id}")
+            rows.select(*grown.names, *LINEAGE).write.mode("append").parquet(f"{self.table}/{BATCH}={batch_id}")
         finally:
             lines.unpersist()
 

@@ -60,22 +60,25 @@ class KeyedTable:
 
         The batch is evaluated in full once (a stateful stream commits its state only when
         every partition is processed) and cached for the write. A replayed batch whose
-        folder is already committed is not written again. Returns True when rows were
-        written.
+        folder is already committed is not written again; files of an attempt that never
+        committed are left in place, and repeating identical rows is harmless because a
+        reader keeps one row per key. Returns True when rows were written.
         """
         df = df.persist()
         try:
             rows = df.count()
             if rows == 0 or fs.exists(self.spark, f"{self._dir(batch_id)}/_SUCCESS"):
                 return False
-            df.write.mode("overwrite").parquet(self._dir(batch_id))
+            df.write.mode("append").parquet(self._dir(batch_id))
             return True
         finally:
             df.unpersist()
 
     def replace(self, df: DataFrame, as_of: int) -> None:
         """Make ``df`` the whole table as of batch ``as_of``; later batches still apply."""
-        df.write.mode("overwrite").parquet(self._dir(as_of, SNAPSHOT))
+        if fs.exists(self.spark, f"{self._dir(as_of, SNAPSHOT)}/_SUCCESS"):
+            raise FileExistsError(f"snapshot {as_of} of {self.path} already exists")
+        df.write.mode("append").parquet(self._dir(as_of, SNAPSHOT))
 
     def read(self, upto_batch: int | None = None) -> DataFrame | None:
         """The table's state (latest row per key, null keys matching), optionally as of a batch."""
