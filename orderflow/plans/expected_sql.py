@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the core jobs return, used to test them.
+"""Expected results of the core jobs as SQL (DuckDB dialect), used to test them.
 
 The tables are available as views named ``order_feed``, ``landing_files`` and
 ``job_runs``. The SQL is written independently of the Spark code: JSON is parsed with

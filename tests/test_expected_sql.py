@@ -1,4 +1,4 @@
-"""The core jobs against reference SQL run by DuckDB over the same tables."""
+"""The core jobs against SQL of their expected results, run by DuckDB over the same tables."""
 
 import math
 import os
@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from orderflow.plans import reference_sql as ref
+from orderflow.plans import expected_sql as ref
 from orderflow.plans import replay, reports
 
 TABLES = ("order_feed", "landing_files", "job_runs")
@@ -52,7 +52,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,cols,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, base_dir, name, job, cols, sql):
+def test_matches_expected_sql(spark, base_dir, name, job, cols, sql):
     df = job(spark, base_dir)
     if cols:
         df = df.select(*cols)
