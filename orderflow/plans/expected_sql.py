@@ -44,7 +44,11 @@ WITH lines AS (
   FROM raw_fields
 ), checked AS (
   SELECT *, order_id IS NOT NULL AND customer_name IS NOT NULL AND coalesce(quantity > 0, false)
-            AND order_timestamp IS NOT NULL AS is_valid
+            AND order_timestamp IS NOT NULL AS is_valid,
+         list_filter([CASE WHEN order_id IS NULL THEN 'valid_order_id' END,
+                      CASE WHEN customer_name IS NULL THEN 'valid_customer' END,
+                      CASE WHEN NOT coalesce(quantity > 0, false) THEN 'valid_quantity' END,
+                      CASE WHEN order_timestamp IS NULL THEN 'valid_timestamp' END], lambda x: x IS NOT NULL) AS failed_rules
   FROM cast_bronze
 ), silver AS (
   SELECT * FROM checked WHERE is_valid
@@ -159,3 +163,129 @@ FROM bronze_att b LEFT JOIN taken t ON t.bronze_id = b.attempt_id GROUP BY b.att
 REVENUE_TIMELINE_SQL = GOLD_WINDOWED_REPLAY_SQL.rstrip() + """
 ORDER BY window_start DESC, category ASC NULLS LAST
 """
+
+
+FLATTEN_WINDOW_SQL = CAST_BRONZE_CTE + """
+SELECT order_id, category,
+       make_timestamp((epoch_us(order_timestamp) // 300000000) * 300000000) AS window_start,
+       make_timestamp((epoch_us(order_timestamp) // 300000000) * 300000000 + 300000000) AS window_end
+FROM silver
+"""
+
+FILTER_RECENT_SQL = CAST_BRONZE_CTE + """
+SELECT order_id, order_timestamp FROM silver
+WHERE order_timestamp >= (SELECT max(order_timestamp) FROM silver) - INTERVAL 5 MINUTE
+"""
+
+ORDERS_LAST_5_MIN_SQL = CAST_BRONZE_CTE + """
+SELECT count(*) AS orders_last_5_min FROM silver
+WHERE order_timestamp >= (SELECT max(order_timestamp) FROM silver) - INTERVAL 5 MINUTE
+"""
+
+TOP_PRODUCTS_SQL = PRODUCT_TOTALS_SQL.rstrip() + """
+ORDER BY total_revenue DESC NULLS LAST, product_name ASC NULLS LAST, category ASC NULLS LAST
+LIMIT 10
+"""
+
+REGION_RANKING_SQL = ORDERS_BY_REGION_SQL.rstrip() + """
+ORDER BY total_revenue DESC NULLS LAST, region ASC NULLS LAST
+"""
+
+QUARANTINE_BY_RULE_SQL = CAST_BRONZE_CTE + """
+SELECT rule_name, count(*) AS rows, count(*) FILTER (WHERE len(failed_rules) = 1) AS only_rule_rows
+FROM (SELECT unnest(failed_rules) AS rule_name, failed_rules FROM checked WHERE NOT is_valid)
+GROUP BY rule_name
+"""
+
+CLOCK_SKEW_SQL = CAST_BRONZE_CTE + """
+SELECT order_id, order_timestamp, landed_at AT TIME ZONE 'UTC' AS landed_at,
+       (epoch_us(order_timestamp) - epoch_us(landed_at)) / 1000000.0 AS skew_seconds, producer
+FROM silver WHERE epoch_us(order_timestamp) > epoch_us(landed_at)
+"""
+
+DUPLICATE_DELIVERIES_SQL = CAST_BRONZE_CTE + """
+SELECT order_id, count(*) AS copies, count(DISTINCT file_name) AS files, count(DISTINCT order_status) AS statuses,
+       min(landed_at) AT TIME ZONE 'UTC' AS first_landed_at, max(landed_at) AT TIME ZONE 'UTC' AS last_landed_at
+FROM cast_bronze WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2
+"""
+
+LAYER_RECONCILIATION_SQL = CAST_BRONZE_CTE + r"""
+, feed AS (
+  SELECT CAST(l.landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_date, count(*) AS feed_lines,
+         count(*) FILTER (WHERE regexp_matches(f.body, '^\s*$')) AS blank_lines
+  FROM order_feed f JOIN landing_files l ON f.file_id = l.file_id GROUP BY 1
+), days AS (
+  SELECT DISTINCT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_date FROM landing_files
+), per_day AS (
+  SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_date,
+         count(*) FILTER (WHERE NOT is_valid) AS quarantine_rows, count(*) FILTER (WHERE is_valid) AS valid_rows
+  FROM checked GROUP BY 1
+), silver_day AS (
+  SELECT CAST(landed_at AT TIME ZONE 'UTC' AS DATE) AS landed_date, count(*) AS silver_rows FROM silver GROUP BY 1
+)
+SELECT d.landed_date, coalesce(feed_lines, 0) AS feed_lines, coalesce(blank_lines, 0) AS blank_lines,
+       coalesce(feed_lines, 0) - coalesce(blank_lines, 0) AS bronze_rows, coalesce(silver_rows, 0) AS silver_rows,
+       coalesce(quarantine_rows, 0) AS quarantine_rows, coalesce(valid_rows, 0) - coalesce(silver_rows, 0) AS duplicate_rows
+FROM days d LEFT JOIN feed USING (landed_date) LEFT JOIN per_day USING (landed_date) LEFT JOIN silver_day USING (landed_date)
+"""
+
+PRODUCER_QUALITY_SQL = CAST_BRONZE_CTE + r"""
+, files AS (SELECT producer, count(*) AS files FROM landing_files GROUP BY producer
+), line_stats AS (
+  SELECT l.producer, count(*) AS lines,
+         count(*) FILTER (WHERE regexp_matches(f.body, '^\s*$')) AS blank_lines,
+         count(*) FILTER (WHERE NOT regexp_matches(f.body, '^\s*$')
+                          AND NOT coalesce(json_type(CASE WHEN json_valid(f.body) THEN f.body END) = 'OBJECT', false))
+           AS corrupt_lines
+  FROM order_feed f JOIN landing_files l ON f.file_id = l.file_id GROUP BY l.producer
+), q AS (SELECT producer, count(*) AS quarantined_rows FROM checked WHERE NOT is_valid GROUP BY producer
+), s AS (SELECT producer, count(*) AS silver_rows FROM silver GROUP BY producer)
+SELECT producer, files, coalesce(lines, 0) AS lines, coalesce(blank_lines, 0) AS blank_lines,
+       coalesce(corrupt_lines, 0) AS corrupt_lines, coalesce(quarantined_rows, 0) AS quarantined_rows,
+       coalesce(silver_rows, 0) AS silver_rows
+FROM files LEFT JOIN line_stats USING (producer) LEFT JOIN q USING (producer) LEFT JOIN s USING (producer)
+"""
+
+READ_TABLE_STREAM_SQL = REPLAY_CTE + """
+SELECT s.attempt_id, count(t.line_id) AS bronze_rows
+FROM silver_att s LEFT JOIN taken t ON t.silver_id = s.attempt_id GROUP BY s.attempt_id
+"""
+
+GOLD_REGION_TOTALS_SQL = REPLAY_CTE + """
+SELECT region, count(order_id) AS order_count, CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_revenue
+FROM gold_in GROUP BY region
+"""
+
+STREAM_LATE_DATA_SQL = REPLAY_CTE + """
+, per AS (
+  SELECT i.gold_id, count(*) AS rows_in,
+         count(*) FILTER (WHERE w.watermark IS NOT NULL AND i.window_end <= w.watermark) AS rows_late
+  FROM gold_in i JOIN watermarks w ON i.gold_id = w.attempt_id GROUP BY i.gold_id
+), win AS (
+  SELECT gold_id, count(*) AS windows_updated
+  FROM (SELECT DISTINCT gold_id, window_start, category FROM counted) GROUP BY gold_id
+)
+SELECT g.attempt_id, coalesce(rows_in, 0) AS rows_in, coalesce(rows_late, 0) AS rows_late,
+       coalesce(windows_updated, 0) AS windows_updated
+FROM gold_att g LEFT JOIN per ON per.gold_id = g.attempt_id LEFT JOIN win ON win.gold_id = g.attempt_id
+"""
+
+LATE_ROWS_DROPPED_SQL = REPLAY_CTE + """
+SELECT i.order_id, i.order_timestamp, i.category, i.window_start, i.gold_id AS attempt_id, w.watermark
+FROM gold_in i JOIN watermarks w ON i.gold_id = w.attempt_id
+WHERE w.watermark IS NOT NULL AND i.window_end <= w.watermark
+"""
+
+STREAM_APPEND_CLOSED_WINDOWS_SQL = REPLAY_CTE + """
+SELECT window_start, window_end, category, CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS revenue,
+       count(order_id) AS order_count
+FROM counted
+WHERE window_end <= (SELECT date_trunc('millisecond', max(order_timestamp)) - INTERVAL 10 MINUTE FROM gold_in)
+GROUP BY ALL
+"""
+
+GOLD_PRODUCT_TOTALS_SQL = REPLAY_CTE + """
+SELECT product_name, category, CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_revenue,
+       CAST(sum(quantity) AS BIGINT) AS total_units_sold
+FROM gold_in GROUP BY product_name, category
+"""

@@ -48,6 +48,22 @@ CASES = [
     ("watermarks", replay.stream_watermark, None, ref.STREAM_WATERMARK_SQL),
     ("windowed_replay", replay.gold_category_revenue_stream, None, ref.GOLD_WINDOWED_REPLAY_SQL),
     ("appended", replay.append_stream, None, ref.APPEND_STREAM_SQL),
+    ("flatten", reports.flatten_window, None, ref.FLATTEN_WINDOW_SQL),
+    ("recent", reports.filter_recent, None, ref.FILTER_RECENT_SQL),
+    ("last5", reports.orders_last_5_min, None, ref.ORDERS_LAST_5_MIN_SQL),
+    ("top", reports.top_products, None, ref.TOP_PRODUCTS_SQL),
+    ("ranking", reports.region_ranking, None, ref.REGION_RANKING_SQL),
+    ("by_rule", reports.quarantine_by_rule, None, ref.QUARANTINE_BY_RULE_SQL),
+    ("skew", reports.clock_skew_orders, None, ref.CLOCK_SKEW_SQL),
+    ("duplicates", reports.duplicate_deliveries, None, ref.DUPLICATE_DELIVERIES_SQL),
+    ("reconcile", reports.layer_reconciliation, None, ref.LAYER_RECONCILIATION_SQL),
+    ("producers", reports.producer_quality_summary, None, ref.PRODUCER_QUALITY_SQL),
+    ("read_stream", replay.read_table_stream, None, ref.READ_TABLE_STREAM_SQL),
+    ("region_stream", replay.gold_region_totals_stream, None, ref.GOLD_REGION_TOTALS_SQL),
+    ("late_data", replay.stream_late_data, None, ref.STREAM_LATE_DATA_SQL),
+    ("late_rows", replay.late_rows_dropped, None, ref.LATE_ROWS_DROPPED_SQL),
+    ("closed_windows", replay.stream_append_closed_windows, None, ref.STREAM_APPEND_CLOSED_WINDOWS_SQL),
+    ("product_stream", replay.gold_product_totals_stream, None, ref.GOLD_PRODUCT_TOTALS_SQL),
 ]
 
 
