@@ -289,3 +289,95 @@ SELECT product_name, category, CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS
        CAST(sum(quantity) AS BIGINT) AS total_units_sold
 FROM gold_in GROUP BY product_name, category
 """
+
+INGEST_BACKLOG_SQL = REPLAY_CTE + r"""
+, files_per AS (
+  SELECT fb.bronze_id, count(*) AS files_taken, min(l.landed_at) AS oldest
+  FROM file_batch fb JOIN landing_files l ON fb.file_id = l.file_id GROUP BY fb.bronze_id
+), lines_per AS (SELECT bronze_id, count(*) AS lines_taken FROM taken GROUP BY bronze_id)
+SELECT b.attempt_id, b.started_at AT TIME ZONE 'UTC' AS started_at, coalesce(files_taken, 0) AS files_taken,
+       coalesce(lines_taken, 0) AS lines_taken, (epoch_us(b.started_at) - epoch_us(oldest)) / 1000000.0 AS max_wait_seconds
+FROM bronze_att b LEFT JOIN files_per f ON f.bronze_id = b.attempt_id LEFT JOIN lines_per l ON l.bronze_id = b.attempt_id
+"""
+
+UPSERT_STREAM_SQL = REPLAY_CTE + """
+, pairs AS (SELECT DISTINCT gold_id, gold_at, product_name, category FROM gold_in
+), changed AS (SELECT gold_id, gold_at, count(*) AS keys_changed FROM pairs GROUP BY gold_id, gold_at
+), first_seen AS (
+  SELECT product_name, category, min(gold_at) AS first_at FROM pairs GROUP BY product_name, category
+), new_keys AS (SELECT first_at, count(*) AS n FROM first_seen GROUP BY first_at)
+SELECT c.gold_id AS attempt_id, c.keys_changed,
+       CAST(sum(coalesce(n, 0)) OVER (ORDER BY c.gold_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS table_rows
+FROM changed c LEFT JOIN new_keys k ON k.first_at = c.gold_at
+"""
+
+STREAM_RUNNING_TOTALS_SQL = REPLAY_CTE + """
+, per AS (
+  SELECT gold_id, gold_at, region, count(order_id) AS n, sum(CAST(total_amount AS DECIMAL(38,10))) AS amount,
+         count(total_amount) AS n_amount
+  FROM gold_in GROUP BY gold_id, gold_at, region
+)
+SELECT gold_id AS attempt_id, region,
+       CAST(sum(n) OVER w AS BIGINT) AS order_count,
+       CASE WHEN sum(n_amount) OVER w > 0 THEN CAST(sum(amount) OVER w AS DOUBLE) END AS total_revenue
+FROM per
+WINDOW w AS (PARTITION BY region ORDER BY gold_at ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CREATE_ON_FIRST_BATCH_SQL = REPLAY_CTE + """
+SELECT gold_id AS attempt_id, count(*) AS created_rows
+FROM (SELECT DISTINCT gold_id, gold_at, window_start, category FROM counted)
+GROUP BY gold_id, gold_at ORDER BY gold_at LIMIT 1
+"""
+
+READ_TABLE_SNAPSHOT_SQL = REPLAY_CTE + """
+SELECT region, count(order_id) AS order_count, CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_revenue
+FROM gold_in
+WHERE gold_at <= (SELECT max(started_at) FROM gold_att WHERE started_at < TIMESTAMPTZ '2024-05-09 12:00:00+00')
+GROUP BY region
+"""
+
+STREAM_DEDUPE_SQL = REPLAY_CTE + """
+SELECT order_id, arg_min(file_name, (landed_at, line_id)) AS kept_source_file,
+       arg_min(order_status, (landed_at, line_id)) AS kept_order_status, count(*) - 1 AS dropped_copies
+FROM taken WHERE is_valid AND silver_id IS NOT NULL GROUP BY order_id
+"""
+
+RUNNING_VS_WINDOWED_SQL = REPLAY_CTE + """
+, running AS (
+  SELECT category, count(order_id) AS running_orders, sum(CAST(total_amount AS DECIMAL(38,10))) AS running_amount
+  FROM silver GROUP BY category
+), windowed AS (
+  SELECT category, count(order_id) AS windowed_orders, sum(CAST(total_amount AS DECIMAL(38,10))) AS windowed_amount
+  FROM counted GROUP BY category
+)
+SELECT r.category, r.running_orders, CAST(r.running_amount AS DOUBLE) AS running_revenue,
+       coalesce(w.windowed_orders, 0) AS windowed_orders, CAST(w.windowed_amount AS DOUBLE) AS windowed_revenue,
+       r.running_orders - coalesce(w.windowed_orders, 0) AS dropped_orders
+FROM running r LEFT JOIN windowed w ON r.category IS NOT DISTINCT FROM w.category
+"""
+
+EXPECTATION_METRICS_SQL = CAST_BRONZE_CTE + """
+, deduped AS (
+  SELECT * FROM cast_bronze QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at, line_id) = 1
+)
+SELECT 'valid_order_id' AS rule_name, count(*) FILTER (WHERE order_id IS NULL) AS failed_rows,
+       count(*) FILTER (WHERE order_id IS NOT NULL) AS passed_rows FROM deduped
+UNION ALL
+SELECT 'valid_customer', count(*) FILTER (WHERE customer_name IS NULL), count(*) FILTER (WHERE customer_name IS NOT NULL)
+FROM deduped
+UNION ALL
+SELECT 'valid_quantity', count(*) FILTER (WHERE NOT coalesce(quantity > 0, false)),
+       count(*) FILTER (WHERE coalesce(quantity > 0, false)) FROM deduped
+"""
+
+RULE_FAILURES_BY_FILE_SQL = CAST_BRONZE_CTE + """
+SELECT file_name, producer, count(*) AS bronze_rows, count(*) FILTER (WHERE NOT is_valid) AS quarantined_rows
+FROM checked GROUP BY file_name, producer HAVING count(*) FILTER (WHERE NOT is_valid) > 0
+ORDER BY quarantined_rows DESC, file_name ASC
+"""
+
+VALIDATE_ROWS_SQL = CAST_BRONZE_CTE + """
+SELECT _raw, is_valid, failed_rules FROM checked
+"""

@@ -64,6 +64,16 @@ CASES = [
     ("late_rows", replay.late_rows_dropped, None, ref.LATE_ROWS_DROPPED_SQL),
     ("closed_windows", replay.stream_append_closed_windows, None, ref.STREAM_APPEND_CLOSED_WINDOWS_SQL),
     ("product_stream", replay.gold_product_totals_stream, None, ref.GOLD_PRODUCT_TOTALS_SQL),
+    ("backlog", replay.ingest_backlog_per_run, None, ref.INGEST_BACKLOG_SQL),
+    ("upsert_stream", replay.upsert_stream, None, ref.UPSERT_STREAM_SQL),
+    ("running_totals", replay.stream_running_totals, None, ref.STREAM_RUNNING_TOTALS_SQL),
+    ("first_batch", replay.create_on_first_batch, None, ref.CREATE_ON_FIRST_BATCH_SQL),
+    ("snapshot", replay.read_table_snapshot, None, ref.READ_TABLE_SNAPSHOT_SQL),
+    ("stream_dedupe", replay.stream_dedupe, None, ref.STREAM_DEDUPE_SQL),
+    ("gap", replay.running_vs_windowed_gap, None, ref.RUNNING_VS_WINDOWED_SQL),
+    ("metrics", reports.expectation_metrics, None, ref.EXPECTATION_METRICS_SQL),
+    ("by_file", reports.rule_failures_by_file, None, ref.RULE_FAILURES_BY_FILE_SQL),
+    ("validate", reports.validate_rows, None, ref.VALIDATE_ROWS_SQL),
 ]
 
 
