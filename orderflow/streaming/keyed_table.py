@@ -35,22 +35,29 @@ class KeyedTable:
     def _dir(self, batch_id: int, kind: str = BATCH) -> str:
         return f"{self.path}/{kind}={batch_id}"
 
-    def _committed(self, kind: str) -> list[int]:
-        out = []
-        for name in fs.list_names(self.spark, self.path, dirs_only=True):
-            if name.startswith(f"{kind}=") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+    def _ids(self, kind: str) -> list[int]:
+        """Ids of the folders of one kind, committed or not, from one listing."""
+        prefix = f"{kind}="
+        return sorted(int(n[len(prefix):]) for n in fs.list_names(self.spark, self.path, dirs_only=True)
+                      if n.startswith(prefix))
+
+    def _is_committed(self, i: int, kind: str) -> bool:
+        return fs.exists(self.spark, f"{self._dir(i, kind)}/_SUCCESS")
 
     def committed_batches(self) -> list[int]:
-        return self._committed(BATCH)
+        return [b for b in self._ids(BATCH) if self._is_committed(b, BATCH)]
 
     def snapshots(self) -> list[int]:
-        return self._committed(SNAPSHOT)
+        return [s for s in self._ids(SNAPSHOT) if self._is_committed(s, SNAPSHOT)]
 
     def last_id(self) -> int | None:
-        ids = self.committed_batches() + self.snapshots()
-        return max(ids) if ids else None
+        """The highest committed batch or snapshot id, probing from the newest folder down."""
+        ids = sorted([(i, BATCH) for i in self._ids(BATCH)] + [(i, SNAPSHOT) for i in self._ids(SNAPSHOT)],
+                     reverse=True)
+        for i, kind in ids:
+            if self._is_committed(i, kind):
+                return i
+        return None
 
     def exists(self) -> bool:
         return self.last_id() is not None
@@ -81,13 +88,18 @@ class KeyedTable:
         df.write.mode("append").parquet(self._dir(as_of, SNAPSHOT))
 
     def read(self, upto_batch: int | None = None) -> DataFrame | None:
-        """The table's state (latest row per key, null keys matching), optionally as of a batch."""
+        """The table's state (latest row per key, null keys matching), optionally as of a batch.
+
+        Only the newest committed snapshot and the batch folders after it are read (and
+        probed for their commit marker), so read cost follows the batches since the last
+        compaction, not the table's whole history.
+        """
         def within(i: int) -> bool:
             return upto_batch is None or i <= upto_batch
 
-        snaps = [s for s in self.snapshots() if within(s)]
-        base = snaps[-1] if snaps else None
-        batches = [b for b in self.committed_batches() if within(b) and (base is None or b > base)]
+        base = next((s for s in reversed(self._ids(SNAPSHOT)) if within(s) and self._is_committed(s, SNAPSHOT)), None)
+        batches = [b for b in self._ids(BATCH)
+                   if within(b) and (base is None or b > base) and self._is_committed(b, BATCH)]
         parts = []
         if base is not None:
             parts.append(self.spark.read.parquet(self._dir(base, SNAPSHOT)).withColumn(BATCH, F.lit(base)))
@@ -102,8 +114,12 @@ class KeyedTable:
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def compact(self) -> None:
-        """Fold all committed batches into a snapshot at the latest batch id."""
+        """Fold all committed batches into a snapshot at the latest batch id.
+
+        Older folders are kept (readers skip them); removing folders older than the
+        newest snapshot is left to a retention job.
+        """
         last = self.last_id()
-        if last is None or last in self.snapshots():
+        if last is None or self._is_committed(last, SNAPSHOT):
             return
         self.replace(self.read(), last)
