@@ -386,12 +386,12 @@ def append_merge_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return totals.select(per_col.alias("c")).select("c.*")
 
 
-def stream_tumbling_window_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows per epoch-aligned 5-minute window over all cast bronze rows with a time."""
+def tumbling_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per epoch-aligned 5-minute window over all cast bronze rows with a time
+    (the batch form of the streamed window count)."""
     cast = OrderLayers(spark, base_dir).cast()
     return window_totals(cast, "order_timestamp", WINDOW, [], [F.count(F.lit(1)).alias("rows")])
 
-
 def gold_batch_backfill(spark: SparkSession, base_dir: str, tables_root: str | None = None) -> DataFrame:
     """Rebuild the three gold tables from all silver rows, replacing their contents.
 
