@@ -84,11 +84,11 @@ class ScheduledRun:
         lines = self.assigned(self.layers.lines()).where(F.col(BRONZE).isNotNull())
         return bronze_from_lines(lines, ingest_ts=F.col(BRONZE_AT), extra=BATCH_COLS)
 
-    def refined(self) -> tuple[DataFrame, DataFrame]:
-        """(silver, quarantine) over the bronze rows read by silver attempts."""
+    def refined(self, columns: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+        """(silver, quarantine) over the bronze rows read by silver attempts; ``columns``
+        narrows silver to what the consumer reads."""
         cast = cast_orders(self.bronze()).where(F.col(SILVER).isNotNull())
-        valid, quarantine = split_valid(cast, ORDER_RULES)
-        return keep_first(valid, ["order_id"], FIRST_COPY), quarantine
+        return refine(cast, columns=columns)
 
     def gold_input(self) -> DataFrame:
         """Silver rows taken by gold attempts, with their window, narrowed to the columns the
@@ -315,7 +315,7 @@ def running_vs_windowed_gap(spark: SparkSession, base_dir: str) -> DataFrame:
 def scheduled_job_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of the six tables after the last attempt of the scheduled job."""
     run = _run(spark, base_dir)
-    silver, quarantine = run.refined()
+    silver, quarantine = run.refined(columns=[])
     gold = run.gold_input()
     counts = [
         ("bronze", run.bronze()),
