@@ -381,3 +381,13 @@ ORDER BY quarantined_rows DESC, file_name ASC
 VALIDATE_ROWS_SQL = CAST_BRONZE_CTE + """
 SELECT _raw, is_valid, failed_rules FROM checked
 """
+
+LAYER_LATENCY_SQL = REPLAY_CTE + """
+SELECT s2g.gold_id AS attempt_id, count(*) AS files,
+       max((epoch_us(fb.bronze_at) - epoch_us(l.landed_at)) / 1000000.0) AS max_seconds_to_bronze,
+       max((epoch_us(b2s.silver_at) - epoch_us(l.landed_at)) / 1000000.0) AS max_seconds_to_silver,
+       max((epoch_us(s2g.gold_at) - epoch_us(l.landed_at)) / 1000000.0) AS max_seconds_to_gold
+FROM landing_files l JOIN file_batch fb ON l.file_id = fb.file_id
+JOIN b2s ON fb.bronze_id = b2s.bronze_id JOIN s2g ON b2s.silver_id = s2g.silver_id
+GROUP BY s2g.gold_id
+"""

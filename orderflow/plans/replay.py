@@ -76,7 +76,12 @@ class ScheduledRun:
         return with_bronze.join(self.chain(), BRONZE, "left")
 
     def files(self) -> DataFrame:
-        return self.assigned(self.layers.table("landing_files"))
+        """Landed files with the attempts that took them; files no bronze attempt took keep
+        null attempt columns."""
+        files = self.layers.table("landing_files")
+        bronze = succeeded_attempts(self.job_runs, "bronze_ingest")
+        with_bronze = assign_next_attempt(files, "landed_at", bronze, "bronze_ingest")
+        return with_bronze.join(self.chain().drop(BRONZE_AT), BRONZE, "left")
 
     def bronze(self) -> DataFrame:
         """Bronze rows as ingested: rows of files taken by a bronze attempt, stamped with
@@ -338,3 +343,27 @@ def table_counts(tables: list[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
+
+
+def layer_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per successful gold attempt: the files whose rows it aggregated and how long the
+    longest-waiting of them took from landing to the start of the bronze, silver and gold
+    attempts that carried it, in seconds.
+
+    Shows whether the schedule keeps data fresh: a late or retried run shows up as a
+    jump in every layer after it.
+    """
+    run = _run(spark, base_dir)
+    files = run.files().where(F.col(GOLD).isNotNull())
+
+    def wait(at: str):
+        return F.max((F.unix_micros(at) - F.unix_micros("landed_at")) / F.lit(1_000_000.0))
+
+    per = files.groupBy(GOLD).agg(
+        F.count(F.lit(1)).alias("files"),
+        wait(BRONZE_AT).alias("max_seconds_to_bronze"),
+        wait(SILVER_AT).alias("max_seconds_to_silver"),
+        wait(GOLD_AT).alias("max_seconds_to_gold"),
+    )
+    return per.select(F.col(GOLD).alias("attempt_id"), F.col("files").cast("bigint").alias("files"),
+                      "max_seconds_to_bronze", "max_seconds_to_silver", "max_seconds_to_gold")

@@ -74,6 +74,7 @@ CASES = [
     ("metrics", reports.expectation_metrics, None, ref.EXPECTATION_METRICS_SQL),
     ("by_file", reports.rule_failures_by_file, None, ref.RULE_FAILURES_BY_FILE_SQL),
     ("validate", reports.validate_rows, None, ref.VALIDATE_ROWS_SQL),
+    ("latency", replay.layer_latency, None, ref.LAYER_LATENCY_SQL),
 ]
 
 
