@@ -2,7 +2,8 @@
 
 The stream reads raw lines with Spark's text file source, which remembers the files it
 has taken in its checkpoint. Each micro-batch infers the types of its lines, grows the
-stored schema (fields are only added or widened), parses the lines with the grown schema
+stored schema (new top-level and nested fields are added; a stored field keeps its type,
+so files written earlier stay readable), parses the lines with the grown schema
 and appends them, with lineage and the raw line, to the bronze table. New fields
 therefore become columns without stopping the stream; rows written earlier read as null
 in them.
@@ -100,7 +101,8 @@ class BronzeIngest:
         try:
             if lines.count() == 0 or fs.exists(self.spark, f"{self.table}/{BATCH}={batch_id}/_SUCCESS"):
                 return
-            grown = merge_schemas(self.schema(), infer_schema(lines))
+            # Stored types never change, so every earlier batch stays readable.
+            grown = merge_schemas(self.schema(), infer_schema(lines), widen=False)
             self.store.save(grown)
             rows = parse_bronze(lines, grown, source_file=F.col("_source_file"))
             rows.select(*grown.names, *LINEAGE).write.mode("append").parquet(f"{self.table}/{BATCH}={batch_id}")

@@ -156,3 +156,22 @@ def test_stream_equals_batch(spark, scratch):
                                                       F.sum("total_amount").alias("total_revenue")).collect()}
     assert region == expected
     assert set(ORDER_SCHEMA.names) >= set(m.bronze_stored_schema().names[:11])
+
+
+def test_stored_types_never_change(spark, scratch):
+    landing = f"{scratch}/landing"
+    job = BronzeIngest(spark, landing, f"{scratch}/schema", f"{scratch}/ck", f"{scratch}/bronze", seed=FIXED_SCHEMA)
+    base = datetime(2024, 1, 1, 12)
+    # Made-up lines: a field first seen as an integer, later a fraction and a string.
+    _write_file(landing, "d/a.json", [json.dumps({"order_id": "a", "n": 1, "s": {"d": 1}})], base)
+    job.start(AVAILABLE_NOW).awaitTermination()
+    _write_file(landing, "d/b.json", [json.dumps({"order_id": "b", "n": 2.5, "s": {"d": "two", "e": True}}),
+                                      json.dumps({"order_id": "c", "n": "3", "m": "x"})], base + timedelta(minutes=1))
+    job.start(AVAILABLE_NOW).awaitTermination()
+    schema = job.schema()
+    assert schema["n"].dataType.simpleString() == "bigint"
+    assert schema["s"].dataType.simpleString() == "struct<d:bigint,e:boolean>"
+    rows = {r.order_id: r for r in read_bronze(spark, f"{scratch}/bronze", schema).collect()}
+    assert (rows["a"].n, rows["b"].n, rows["c"].n, rows["c"].m) == (1, None, None, "x")
+    assert rows["b"].s.e is True and rows["b"].s.d is None
+    assert '"n": 2.5' in rows["b"]._raw
