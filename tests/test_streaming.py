@@ -175,3 +175,24 @@ def test_stored_types_never_change(spark, scratch):
     assert (rows["a"].n, rows["b"].n, rows["c"].n, rows["c"].m) == (1, None, None, "x")
     assert rows["b"].s.e is True and rows["b"].s.d is None
     assert '"n": 2.5' in rows["b"]._raw
+
+
+def test_scheduled_tasks_run_in_order_and_retry_cleanly(spark, scratch):
+    from orderflow.streaming.tasks import run_task
+
+    landing, root = f"{scratch}/landing", f"{scratch}/root"
+    base = datetime(2024, 1, 1, 10)
+    # Made-up deliveries: two files, the second re-sending order "a".
+    _write_file(landing, "o/1.json", [_order("a", 0), _order("b", 1, region="South")], base)
+    for task in ("bronze_ingest", "silver_refine", "gold_aggregate"):
+        run_task(spark, task, landing, root)
+    _write_file(landing, "o/2.json", [_order("a", 0), _order("c", 2)], base + timedelta(minutes=5))
+    for task in ("bronze_ingest", "silver_refine", "silver_refine", "gold_aggregate", "gold_aggregate"):
+        run_task(spark, task, landing, root)
+    m = Medallion(spark, MedallionPaths(landing, root))
+    assert m.bronze().count() == 4
+    assert sorted(r.order_id for r in m.silver().collect()) == ["a", "b", "c"]
+    regions = {r.region: r.order_count for r in m.gold("orders_by_region").collect()}
+    assert regions == {"North": 2, "South": 1}
+    with pytest.raises(ValueError):
+        run_task(spark, "unknown", landing, root)
