@@ -391,3 +391,24 @@ FROM landing_files l JOIN file_batch fb ON l.file_id = fb.file_id
 JOIN b2s ON fb.bronze_id = b2s.bronze_id JOIN s2g ON b2s.silver_id = s2g.silver_id
 GROUP BY s2g.gold_id
 """
+
+PRODUCT_CATEGORY_CONFLICTS_SQL = CAST_BRONZE_CTE + """
+, per AS (
+  SELECT product_name, category, count(order_id) AS orders,
+         CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS revenue
+  FROM silver WHERE product_name IS NOT NULL GROUP BY product_name, category
+), names AS (SELECT product_name, count(*) AS categories FROM per GROUP BY product_name HAVING count(*) > 1)
+SELECT p.product_name, p.category, n.categories, p.orders, p.revenue FROM per p JOIN names n USING (product_name)
+"""
+
+VALUE_VARIANTS_SQL = CAST_BRONZE_CTE + r"""
+, vals AS (
+  SELECT 'category' AS column_name, category AS value FROM silver WHERE category IS NOT NULL
+  UNION ALL SELECT 'region', region FROM silver WHERE region IS NOT NULL
+), per AS (
+  SELECT column_name, lower(regexp_replace(value, '^\s+|\s+$', '', 'g')) AS normalized, value, count(*) AS rows
+  FROM vals GROUP BY ALL
+)
+SELECT column_name, normalized, count(*) AS variants, sum(rows) AS rows, list_sort(list(value)) AS spellings
+FROM per GROUP BY column_name, normalized HAVING count(*) > 1
+"""

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.functions.casts import money_sum
 from orderflow.functions.json_lines import is_blank, is_json_object
 from orderflow.operators.aggregate import group_totals, window_totals
 from orderflow.operators.dedupe import keep_first
@@ -468,3 +469,31 @@ def order_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min_by("order_status", pos).alias("first_status"), F.max_by("order_status", pos).alias("latest_status"))
     changed = per.where(F.col("first_status") != F.col("latest_status"))
     return changed.groupBy("first_status", "latest_status").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def product_category_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product names sold under more than one category in silver, with orders and revenue
+    per (name, category): the rows a gold merge keyed on the name alone would overwrite."""
+    silver = OrderLayers(spark, base_dir).silver(["product_name", "category", "total_amount"])
+    per = group_totals(silver.where(F.col("product_name").isNotNull()), ["product_name", "category"], [
+        F.count("order_id").alias("orders"), money_sum(F.col("total_amount")).alias("revenue")])
+    names = per.groupBy("product_name").agg(F.count(F.lit(1)).alias("categories")).where("categories > 1")
+    return per.join(names, "product_name").select("product_name", "category", "categories", "orders", "revenue")
+
+
+def value_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spellings of the same category or region in silver that differ only in case or
+    surrounding white space: per column and normalised value, the variants and their rows.
+    Gold groups compare values exactly, so each variant is a group of its own."""
+    silver = OrderLayers(spark, base_dir).silver(["category", "region"])
+    cols = F.explode(F.array(
+        F.struct(F.lit("category").alias("column_name"), F.col("category").alias("value")),
+        F.struct(F.lit("region").alias("column_name"), F.col("region").alias("value")),
+    ))
+    values = silver.select(cols.alias("v")).select("v.*").where(F.col("value").isNotNull())
+    norm = F.lower(F.trim(F.col("value")))
+    per = values.groupBy("column_name", norm.alias("normalized"), "value").agg(F.count(F.lit(1)).alias("rows"))
+    groups = per.groupBy("column_name", "normalized").agg(
+        F.count(F.lit(1)).alias("variants"), F.sum("rows").alias("rows"),
+        F.sort_array(F.collect_list("value")).alias("spellings"))
+    return groups.where("variants > 1")

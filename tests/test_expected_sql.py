@@ -75,6 +75,8 @@ CASES = [
     ("by_file", reports.rule_failures_by_file, None, ref.RULE_FAILURES_BY_FILE_SQL),
     ("validate", reports.validate_rows, None, ref.VALIDATE_ROWS_SQL),
     ("latency", replay.layer_latency, None, ref.LAYER_LATENCY_SQL),
+    ("conflicts", reports.product_category_conflicts, None, ref.PRODUCT_CATEGORY_CONFLICTS_SQL),
+    ("variants", reports.value_variants, None, ref.VALUE_VARIANTS_SQL),
 ]
 
 
