@@ -111,6 +111,7 @@ class BronzeIngest:
 
     def start(self, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
         fs.mkdirs(self.spark, self.table)
+        fs.mkdirs(self.spark, self.landing)
         bind_checkpoint(self.spark, self.checkpoint, self.table)
         bound_file_listing(self.spark)
         if self.spark.conf.get(OPEN_COST, None) is None:
