@@ -34,7 +34,8 @@ def _order(oid, minute, **over):
     return json.dumps(rec)
 
 
-def test_late_rows_follow_previous_batch_watermark(spark, scratch):
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_late_rows_follow_previous_batch_watermark(spark, scratch, compact_every):
     silver_dir, table_dir = f"{scratch}/silver", f"{scratch}/gold"
     schema = "order_id string, category string, total_amount double, order_timestamp timestamp"
     table = KeyedTable(spark, table_dir, ["window_start", "category"])
@@ -49,9 +50,11 @@ def test_late_rows_follow_previous_batch_watermark(spark, scratch):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(silver_dir)
         stream = read_silver_stream(spark, silver_dir, spark.createDataFrame([], schema).schema,
                                     ["order_id", "category", "total_amount", "order_timestamp"])
-        start_keyed(windowed_revenue(stream), table, f"{scratch}/ck", AVAILABLE_NOW).awaitTermination()
+        start_keyed(windowed_revenue(stream), table, f"{scratch}/ck", AVAILABLE_NOW,
+                    compact_every=compact_every).awaitTermination()
     got = {r.window_start: r.order_count for r in table.read().collect()}
     assert got == {t(0): 1, t(20): 1, t(30): 2}
+    assert bool(table.snapshots()) == bool(compact_every)
 
 
 def test_keyed_table_replay_and_snapshots(spark, scratch):
