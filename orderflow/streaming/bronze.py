@@ -97,15 +97,21 @@ class BronzeIngest:
         return self.store.latest() or self.seed
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
+        target = f"{self.table}/{BATCH}={batch_id}"
+        # A replayed batch that already committed is skipped before anything is read; the
+        # bronze query holds no state, so the batch need not be consumed.
+        if fs.exists(self.spark, f"{target}/_SUCCESS"):
+            return
         lines = batch.where(~is_blank(F.col("body"))).persist()
         try:
-            if lines.count() == 0 or fs.exists(self.spark, f"{self.table}/{BATCH}={batch_id}/_SUCCESS"):
-                return
+            # Inference is the first pass over the batch and fills the cache for the write.
             # Stored types never change, so every earlier batch stays readable.
             grown = merge_schemas(self.schema(), infer_schema(lines), widen=False)
+            if lines.isEmpty():
+                return
             self.store.save(grown)
             rows = parse_bronze(lines, grown, source_file=F.col("_source_file"))
-            rows.select(*grown.names, *LINEAGE).write.mode("append").parquet(f"{self.table}/{BATCH}={batch_id}")
+            rows.select(*grown.names, *LINEAGE).write.mode("append").parquet(target)
         finally:
             lines.unpersist()
 
