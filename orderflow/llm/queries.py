@@ -16,6 +16,9 @@ from orderflow.llm.language_id import identify
 from orderflow.llm.line_dedup import drop_repeated_lines
 from orderflow.llm.ngram_join import near_duplicates
 from orderflow.llm.packing import pack_documents
+from orderflow.llm.vector_dedup import near_vectors
+from orderflow.llm.warc import read_records, write_archives
+from orderflow.streaming.control import new_work_dir
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +53,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC bundles and list the records as they read back."""
+    index = write_archives(read_table(spark, folder, "pages"), new_work_dir(spark, "archives"))
+    return read_records(index, with_payload=False).drop("payload")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings connected by cosines of 0.9 or more; one of each group is kept."""
+    found = near_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.9)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
