@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.common import hash_share, read_table
+from orderflow.llm.context_mixing import score_texts
 from orderflow.llm.decontaminate import covered_words, find_items, is_contaminated
 from orderflow.llm.language_id import identify
 from orderflow.llm.line_dedup import drop_repeated_lines
@@ -65,3 +66,10 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings connected by cosines of 0.9 or more; one of each group is kept."""
     found = near_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.9)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is to a model of four fifths of them, and to word frequencies."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", hash_share("doc_id", 5) == 1)
+    found = score_texts(docs.withColumn("learn", ~F.col("held_out")), "learn", keep=["doc_id", "held_out"])
+    return found.select("row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
