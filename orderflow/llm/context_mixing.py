@@ -254,7 +254,9 @@ def score_words(vocabulary: DataFrame, fit_words: int) -> tuple[DataFrame, int]:
     for k in ks:
         once = sums[f"once_{k}"] + 1
         known = (F.col(f"in_{k}") + once * F.col("learned") / max(total, 1)) / ((sums[f"all_{k}"] or 0) + once)
-        in_class.append(F.log10(F.when(seen, (1 - new) * known).otherwise(new * chance / unused)).alias(f"as_{k}"))
+        # A very long word's probability is too small for a number of its own; its logarithm isn't.
+        in_class.append(F.when(seen, F.log10((1 - new) * known)).otherwise(
+            F.col("spelled") + float(np.log10(new / unused))).alias(f"as_{k}"))
     base = F.log10((F.col("learned") + 0.5) / (total + 0.5 * (words + 1)))
     return spelled.select("word", "n", seen.cast("long").alias("known"), base.alias("base"), *in_class), total
 

@@ -105,6 +105,7 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFr
     is named. A call without an id has no result. Null or broken arguments stay in the message as
     text. Nothing is dropped.
     """
+    calls = calls.select("conv_id", "turn", "call_id", "name", "arguments")
     own = results.where(F.col("call_id").isNotNull()).groupBy("conv_id", "call_id").agg(
         F.min("content").alias("content"), F.count_distinct(F.coalesce("content", F.lit(""))).alias("answers"))
     lost = results.where(F.col("call_id").isNull()).select("conv_id", "call_id", "content", F.lit(1).cast("long").alias("answers"))
