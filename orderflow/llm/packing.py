@@ -12,7 +12,9 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,31 +22,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.common import map_texts, materialize
+from orderflow.llm.shingles import find_words
 
-CACHE_WORDS = 400_000
+CACHE_WORDS = 2_000_000
+#: After a letter and before white space, one of these is always a token of its own.
+_MARK = re.compile(rb"(?<=[A-Za-z])[,.;:!?](?=\s|\Z)")
 
 
-class WordIds(dict):
-    """Token ids, as little-endian 32-bit integers, of pieces of text between white space.
+class WordIds:
+    """Token ids of texts, put together from those of their words.
 
     The tokenizer never joins text across white space, so a text's ids are those of its pieces
-    in order; most pieces are met again and again.
+    in order; most pieces are met again and again. Known pieces are found by their hash.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, piece: bytes) -> bytes:
-        if len(self) >= CACHE_WORDS:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        self[piece] = ids
-        return ids
-
-    def encode(self, text: bytes | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or b"").split()))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.codes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, codes: np.ndarray, pieces: list[bytes]) -> None:
+        """Add pieces in the order of their hashes."""
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
+        found = [x.ids for x in found]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        at = np.searchsorted(self.codes, codes)
+        self.codes = np.insert(self.codes, at, codes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Each text's ids as unsigned 32-bit integers."""
+        # Hashes take A-Z for a-z, as the tokenizer does but for the names of special tokens.
+        special = [i for i, t in enumerate(texts) if b"<|" in t]
+        plain = [b"" if b"<|" in t else _MARK.sub(rb" \g<0>", t) for t in texts]
+        whole = b"\n".join(plain)
+        codes, start, end = find_words(np.frombuffer(whole, np.uint8))
+        kinds, first, own = np.unique(codes, return_index=True, return_inverse=True)
+        new = ~np.isin(kinds, self.codes, assume_unique=True)
+        if new.any():
+            if len(self.codes) > CACHE_WORDS:
+                self._forget()
+                new[:] = True
+            self._learn(kinds[new], [whole[start[i]:end[i]] for i in first[new]])
+        place = np.searchsorted(self.codes, kinds)
+        sizes = self.sizes[place][own]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(self.starts[place][own] - ends[:-1], sizes) + np.arange(ends[-1])]
+        borders = np.cumsum([0, *(len(t) + 1 for t in plain)])
+        cuts = ends[np.searchsorted(start, borders)]
+        out = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        for i in special:
+            out[i] = np.array(self.tokenizer.encode(texts[i].decode(), add_special_tokens=False).ids, np.uint32)
+        return out
 
 
 _word_ids: dict[str, WordIds] = {}
@@ -68,9 +104,9 @@ def tokenize(docs: DataFrame, tokenizer: str, max_tokens: int = 4096, end_id: in
     end, step = np.array([end_id], "<u4").tobytes(), 4 * max_tokens
 
     def compute(texts: pa.Array, rows: pa.StructArray) -> list[pa.Array]:
-        cache, out = word_ids(tokenizer), []
-        for value in texts.to_pylist():
-            ids = cache.encode(value) + end
+        out = []
+        for found in word_ids(tokenizer).encode([t or b"" for t in texts.to_pylist()]):
+            ids = found.astype("<u4").tobytes() + end
             parts = [ids[at:at + step] for at in range(0, len(ids), step)]
             out.append([{"length": len(p) // 4, "ids_crc32": zlib.crc32(p), "ids": p if with_ids else None} for p in parts])
         kind = pa.list_(pa.struct([("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())]))

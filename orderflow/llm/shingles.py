@@ -34,9 +34,9 @@ def _powers(base: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
-def word_hashes(text: np.ndarray) -> np.ndarray:
-    """Hashes of the words of one text, in order; a word is a run of non-white-space bytes."""
-    out, at = [], 0
+def find_words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word; a word is a run of non-white-space bytes."""
+    out, at = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
     while at < len(text):
         part = text[at:at + SLICE_BYTES]
         space = _SPACE[part]
@@ -46,14 +46,15 @@ def word_hashes(text: np.ndarray) -> np.ndarray:
         edge = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
         start, end = edge[::2], edge[1::2]
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[part] * _UP[:len(part)], dtype=np.uint64)])
-        out.append(mix((total[end] - total[start]) * _DOWN[start] + (end - start).astype(np.uint64)))
+        code = mix((total[end] - total[start]) * _DOWN[start] + (end - start).astype(np.uint64))
+        out.append((code, start + at, end + at))
         at += len(part)
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+    return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def shingle_set(text: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words; of the whole text if it has fewer."""
-    words = word_hashes(text)
+    words = find_words(text)[0]
     if not len(words):
         return words
     size = min(size, len(words))
