@@ -104,8 +104,7 @@ def rule_driven_medallion(spark: SparkSession, base_dir: str, tables_root: str |
     }
     for name, df in gold.items():
         table = KeyedTable(spark, f"{root}/{name}", GOLD_TABLES[name])
-        last = table.last_id()
-        table.replace(df, (last + 1) if last is not None else 0)
+        table.replace(df)
     return silver
 
 
@@ -416,8 +415,7 @@ def gold_batch_backfill(spark: SparkSession, base_dir: str, tables_root: str | N
         out = []
         for name, df in rebuilt.items():
             table = KeyedTable(spark, f"{root}/{name}", GOLD_TABLES[name])
-            last = table.last_id()
-            table.replace(df, (last + 1) if last is not None else 0)
+            table.replace(df)
             out.append((name, table.read()))
     finally:
         silver.unpersist()

@@ -35,6 +35,18 @@ def list_names(spark: SparkSession, path: str, dirs_only: bool = False) -> list[
     return [s.getPath().getName() for s in fs.listStatus(p) if not dirs_only or s.isDirectory()]
 
 
+def publish(spark: SparkSession, staged: str, target: str) -> None:
+    """Make a finished folder visible under its final name, all of it at once.
+
+    One rename, atomic on HDFS and local disks; on an object store use a committer that
+    makes it so.
+    """
+    fs, p = _fs(spark, staged)
+    to = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(to) or not fs.rename(p, to):
+        raise FileExistsError(f"could not publish {target}: it exists")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small text file atomically: a hidden temporary file renamed into place.
 

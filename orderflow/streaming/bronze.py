@@ -6,7 +6,9 @@ stored schema (new top-level and nested fields are added; a stored field keeps i
 so files written earlier stay readable), parses the lines with the grown schema
 and appends them, with lineage and the raw line, to the bronze table. New fields
 therefore become columns without stopping the stream; rows written earlier read as null
-in them.
+in them. A new field becomes a column once it has a value other than null or ``{}``, and
+one named like a column that the table adds itself stays in the raw line only. Field names
+that differ in case are different columns.
 """
 
 from __future__ import annotations
@@ -16,19 +18,20 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from orderflow.functions.json_lines import is_blank
 from orderflow.plans.orders import FIXED_SCHEMA, LINEAGE, parse_bronze
 from orderflow.sources import fs
 from orderflow.sources.schema_inference import infer_schema, merge_schemas
 from orderflow.sources.schema_store import SchemaStore
-from orderflow.streaming.control import AVAILABLE_NOW, bind_checkpoint, bound_file_listing, with_trigger
-from orderflow.streaming.keyed_table import BATCH
+from orderflow.streaming.batches import BATCH, append_batch, is_published
+from orderflow.streaming.control import (
+    ANY_AGE, AVAILABLE_NOW, bind_checkpoint, bound_file_listing, distinguish_case, with_trigger,
+)
 
-# Without a bound the file source forgets files older than seven days; landed files are
-# immutable and may arrive late, so remember them for ten years by default.
-DEFAULT_MAX_FILE_AGE = "3650d"
+# Columns that the table adds to the fields of a line.
+STORED = [*LINEAGE, "_landed_at"]
 
 # Landed files are small (a few lines each). Spark charges each file the open cost when it
 # packs files into read tasks; with its 4 MB default a batch of many small files becomes
@@ -51,12 +54,12 @@ def relative_path(file_path: Column, root: str) -> Column:
 
 
 def read_landing(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None,
-                 max_file_age: str = DEFAULT_MAX_FILE_AGE) -> DataFrame:
+                 ) -> DataFrame:
     """The landing folder as a stream of lines: ``body``, ``_source_file``, ``_landed_at``.
 
     Files are taken in modification-time order; line breaks may be LF, CR or CRLF.
     """
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", max_file_age)
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(landing_path)
@@ -97,25 +100,27 @@ class BronzeIngest:
         return self.store.latest() or self.seed
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.table}/{BATCH}={batch_id}"
-        # A replayed batch that already committed is skipped before anything is read; the
+        # A replayed batch that is already published is skipped before anything is read; the
         # bronze query holds no state, so the batch need not be consumed.
-        if fs.exists(self.spark, f"{target}/_SUCCESS"):
+        if is_published(self.spark, self.table, batch_id):
             return
         lines = batch.where(~is_blank(F.col("body"))).persist()
         try:
             # Inference is the first pass over the batch and fills the cache for the write.
             # Stored types never change, so every earlier batch stays readable.
-            grown = merge_schemas(self.schema(), infer_schema(lines), widen=False)
+            found = infer_schema(lines, untyped=False)
+            new = StructType([f for f in found if f.name not in (*STORED, BATCH)])
+            grown = merge_schemas(self.schema(), new, widen=False)
             if lines.isEmpty():
                 return
             self.store.save(grown)
-            rows = parse_bronze(lines, grown, source_file=F.col("_source_file"))
-            rows.select(*grown.names, *LINEAGE).write.mode("append").parquet(target)
+            rows = parse_bronze(lines, grown, source_file=F.col("_source_file"), carry=[F.col("_landed_at")])
+            append_batch(rows.select(*grown.names, *STORED), self.table, batch_id)
         finally:
             lines.unpersist()
 
     def start(self, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+        distinguish_case(self.spark)
         fs.mkdirs(self.spark, self.table)
         fs.mkdirs(self.spark, self.landing)
         bind_checkpoint(self.spark, self.checkpoint, self.table)
@@ -131,20 +136,22 @@ class BronzeIngest:
 
 def bronze_schema(stored: StructType) -> StructType:
     """The schema the bronze folder is read with: stored fields, lineage and batch id."""
-    from pyspark.sql.types import StringType, TimestampType
-
     return StructType(
         stored.fields
         + [StructField("_raw", StringType()), StructField("_source_file", StringType()),
-           StructField("_ingest_ts", TimestampType()), StructField(BATCH, IntegerType())]
+           StructField("_ingest_ts", TimestampType()), StructField("_landed_at", TimestampType()),
+           StructField(BATCH, IntegerType())]
     )
 
 
 def read_bronze(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """The committed bronze rows, with columns added by later batches null in earlier ones."""
-    return spark.read.schema(bronze_schema(schema)).parquet(table).drop(BATCH)
+    distinguish_case(spark)
+    return spark.read.schema(bronze_schema(schema)).parquet(table).drop(BATCH, "_landed_at")
 
 
 def read_bronze_stream(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The bronze table's appended rows as a stream, each row once."""
-    return spark.readStream.schema(bronze_schema(schema)).parquet(table).drop(BATCH)
+    """The bronze table's appended rows as a stream, each row once, with the batch that
+    brought them and their file's landing time."""
+    distinguish_case(spark)
+    return spark.readStream.schema(bronze_schema(schema)).option("maxFileAge", ANY_AGE).parquet(table)

@@ -13,18 +13,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from orderflow.functions.windows import flatten_window
 from orderflow.plans.orders import WATERMARK_DELAY, WINDOW, product_aggs, region_aggs, revenue_aggs
 from orderflow.sources import fs
-from orderflow.streaming.control import AVAILABLE_NOW, bind_checkpoint, use_rocksdb_state, with_trigger
+from orderflow.streaming.batches import BATCH
+from orderflow.streaming.control import ANY_AGE, AVAILABLE_NOW, bind_checkpoint, use_rocksdb_state, with_trigger
 from orderflow.streaming.keyed_table import KeyedTable
 
 
 def read_silver_stream(spark: SparkSession, silver: str, schema: StructType, columns: list[str]) -> DataFrame:
     """The silver table's appended rows as a stream, narrowed to the columns an aggregate needs."""
-    return spark.readStream.schema(schema).parquet(silver).select(*columns)
+    # The batch folders' column must be named from the start: an empty table doesn't show it yet.
+    schema = StructType([*schema, StructField(BATCH, IntegerType())])
+    return spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).parquet(silver).select(*columns)
 
 
 def windowed_revenue(silver: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW) -> DataFrame:
@@ -94,14 +97,3 @@ class GoldAggregates:
         }
         return [start_keyed(df, self.table(name), f"{self.checkpoint_root}/{name}", trigger)
                 for name, df in plans.items()]
-
-
-def closed_windows_stream(spark: SparkSession, silver: str, silver_schema: StructType, target: str,
-                          checkpoint: str, trigger: str = AVAILABLE_NOW, delay: str = WATERMARK_DELAY
-                          ) -> StreamingQuery:
-    """Append each window once, with its final totals, after the watermark closes it."""
-    rows = read_silver_stream(spark, silver, silver_schema, ["order_id", "category", "total_amount", "order_timestamp"])
-    bind_checkpoint(spark, checkpoint, target)
-    writer = windowed_revenue(rows, delay).writeStream.format("parquet").outputMode("append").option(
-        "checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start(target)

@@ -7,23 +7,27 @@ only when its write job commits (``_SUCCESS``); a replayed batch whose folder is
 committed is not written again, so a crash between the write and the stream's commit
 repeats nothing.
 
-``compact`` folds everything up to the latest batch into ``snapshot=<id>``; readers start
-from the newest committed snapshot and apply only later batches, so read cost stays
-bounded on a long-running stream. ``replace`` writes a snapshot from a rebuilt DataFrame,
-which atomically supersedes every earlier batch (a backfill).
+``compact`` folds all batches into a snapshot; readers start from the newest committed
+snapshot and apply only later batches, so read cost stays bounded on a long-running stream.
+``replace`` writes a snapshot from a rebuilt DataFrame, which atomically supersedes every
+earlier batch (a backfill). Snapshots have numbers of their own and name the last batch they
+cover, ``snapshot=<number>_through=<batch>``: the stream's next batch always counts.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.sources import fs
+from orderflow.streaming.batches import BATCH
 
-BATCH = "batch"
-SNAPSHOT = "snapshot"
+SNAPSHOT = re.compile(r"snapshot=(\d+)_through=(-?\d+)")
+#: What a snapshot covers that was written before any batch.
+NO_BATCH = -1
 
 
 class KeyedTable:
@@ -32,35 +36,35 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = keys
 
-    def _dir(self, batch_id: int, kind: str = BATCH) -> str:
-        return f"{self.path}/{kind}={batch_id}"
+    def _dir(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
 
-    def _ids(self, kind: str) -> list[int]:
-        """Ids of the folders of one kind, committed or not, from one listing."""
-        prefix = f"{kind}="
-        return sorted(int(n[len(prefix):]) for n in fs.list_names(self.spark, self.path, dirs_only=True)
-                      if n.startswith(prefix))
+    def _committed(self, folder: str) -> bool:
+        return fs.exists(self.spark, f"{folder}/_SUCCESS")
 
-    def _is_committed(self, i: int, kind: str) -> bool:
-        return fs.exists(self.spark, f"{self._dir(i, kind)}/_SUCCESS")
+    def _batches(self) -> list[int]:
+        """Ids of the batch folders, committed or not."""
+        names = fs.list_names(self.spark, self.path, dirs_only=True)
+        return sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{BATCH}="))
+
+    def _snapshots(self) -> list[tuple[int, int, str]]:
+        """(last batch covered, number, folder) of the snapshots, newest last."""
+        names = fs.list_names(self.spark, self.path, dirs_only=True)
+        return sorted((int(m[2]), int(m[1]), f"{self.path}/{m[0]}") for n in names if (m := SNAPSHOT.fullmatch(n)))
 
     def committed_batches(self) -> list[int]:
-        return [b for b in self._ids(BATCH) if self._is_committed(b, BATCH)]
+        return [b for b in self._batches() if self._committed(self._dir(b))]
 
     def snapshots(self) -> list[int]:
-        return [s for s in self._ids(SNAPSHOT) if self._is_committed(s, SNAPSHOT)]
+        """The last batch that each committed snapshot covers."""
+        return [through for through, _, folder in self._snapshots() if self._committed(folder)]
 
-    def last_id(self) -> int | None:
-        """The highest committed batch or snapshot id, probing from the newest folder down."""
-        ids = sorted([(i, BATCH) for i in self._ids(BATCH)] + [(i, SNAPSHOT) for i in self._ids(SNAPSHOT)],
-                     reverse=True)
-        for i, kind in ids:
-            if self._is_committed(i, kind):
-                return i
-        return None
+    def last_batch(self) -> int:
+        """The newest committed batch, probing from the newest folder down."""
+        return next((b for b in reversed(self._batches()) if self._committed(self._dir(b))), NO_BATCH)
 
     def exists(self) -> bool:
-        return self.last_id() is not None
+        return self.last_batch() != NO_BATCH or bool(self.snapshots())
 
     def write_batch(self, df: DataFrame, batch_id: int) -> bool:
         """Store one batch of changed rows; empty batches write and create nothing.
@@ -81,11 +85,12 @@ class KeyedTable:
         finally:
             df.unpersist()
 
-    def replace(self, df: DataFrame, as_of: int) -> None:
-        """Make ``df`` the whole table as of batch ``as_of``; later batches still apply."""
-        if fs.exists(self.spark, f"{self._dir(as_of, SNAPSHOT)}/_SUCCESS"):
-            raise FileExistsError(f"snapshot {as_of} of {self.path} already exists")
-        df.write.mode("append").parquet(self._dir(as_of, SNAPSHOT))
+    def replace(self, df: DataFrame, through: int | None = None) -> None:
+        """Make ``df`` the whole table as of batch ``through``, by default the newest; later
+        batches still apply."""
+        number = max((n for _, n, _ in self._snapshots()), default=-1) + 1
+        through = self.last_batch() if through is None else through
+        df.write.parquet(f"{self.path}/snapshot={number}_through={through}")
 
     def read(self, upto_batch: int | None = None) -> DataFrame | None:
         """The table's state (latest row per key, null keys matching), optionally as of a batch.
@@ -97,12 +102,11 @@ class KeyedTable:
         def within(i: int) -> bool:
             return upto_batch is None or i <= upto_batch
 
-        base = next((s for s in reversed(self._ids(SNAPSHOT)) if within(s) and self._is_committed(s, SNAPSHOT)), None)
-        batches = [b for b in self._ids(BATCH)
-                   if within(b) and (base is None or b > base) and self._is_committed(b, BATCH)]
+        base = next((s for s in reversed(self._snapshots()) if within(s[0]) and self._committed(s[2])), None)
+        batches = [b for b in self._batches() if within(b) and (base is None or b > base[0]) and self._committed(self._dir(b))]
         parts = []
         if base is not None:
-            parts.append(self.spark.read.parquet(self._dir(base, SNAPSHOT)).withColumn(BATCH, F.lit(base)))
+            parts.append(self.spark.read.parquet(base[2]).withColumn(BATCH, F.lit(base[0])))
         if batches:
             parts.append(self.spark.read.option("basePath", self.path).option("mergeSchema", "true")
                          .parquet(*[self._dir(b) for b in batches]))
@@ -114,12 +118,11 @@ class KeyedTable:
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
     def compact(self) -> None:
-        """Fold all committed batches into a snapshot at the latest batch id.
+        """Fold all committed batches into a snapshot.
 
         Older folders are kept (readers skip them); removing folders older than the
         newest snapshot is left to a retention job.
         """
-        last = self.last_id()
-        if last is None or self._is_committed(last, SNAPSHOT):
-            return
-        self.replace(self.read(), last)
+        last = self.last_batch()
+        if last > max(self.snapshots(), default=NO_BATCH):
+            self.replace(self.read(), last)

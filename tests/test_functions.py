@@ -88,3 +88,11 @@ def test_money_sum_is_exact_and_skips_nulls(spark):
                                "k string, v double")
     got = {r.k: r.s for r in df.groupBy("k").agg(money_sum(F.col("v")).alias("s")).collect()}
     assert got == {"a": 0.3, "b": None}
+
+
+def test_numbers_keep_their_text_and_nothing_may_follow_an_object(spark):
+    lines = ['{"a":1.10}', '{"a":1e3}', '{"a":12345678901234567.89}', '{"a":"x: 1.10, "}', '{"a":1,"a":2}', '{"a":1} {"b":2}', '{"a":1}}', '{"a":1},{}']
+    df = spark.createDataFrame(list(enumerate(lines)), "i int, v string")
+    rows = df.select(parse_object(F.col("v"), "a string").alias("p"), is_json_object(F.col("v")).alias("whole")).orderBy("i").collect()
+    assert [r.p and r.p.a for r in rows] == ["1.10", "1e3", "12345678901234567.89", "x: 1.10, ", "2", None, None, None]
+    assert [r.whole for r in rows] == [True] * 5 + [False] * 3

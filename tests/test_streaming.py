@@ -13,7 +13,7 @@ from orderflow.streaming.bronze import BronzeIngest, read_bronze
 from orderflow.streaming.control import AVAILABLE_NOW, CheckpointMismatchError, bind_checkpoint
 from orderflow.streaming.gold import read_silver_stream, start_keyed, windowed_revenue
 from orderflow.streaming.keyed_table import KeyedTable
-from orderflow.streaming.pipeline import Medallion, MedallionPaths
+from orderflow.streaming.pipeline import Medallion, MedallionPaths, finish_backlog
 
 
 def _write_file(root, name, lines, mtime):
@@ -74,9 +74,9 @@ def test_keyed_table_replay_and_snapshots(spark, scratch):
     table.write_batch(spark.createDataFrame([("b", 7)], "k string, v int"), 3)
     assert {r.k: r.v for r in table.read().collect()} == {"a": 3, None: 4, "b": 7}
     assert {r.k: r.v for r in table.read(upto_batch=1).collect()} == {"a": 1, None: 2}
-    table.replace(spark.createDataFrame([("z", 0)], "k string, v int"), 10)
+    table.replace(spark.createDataFrame([("z", 0)], "k string, v int"))
     assert {r.k: r.v for r in table.read().collect()} == {"z": 0}
-    table.write_batch(spark.createDataFrame([("z", 5)], "k string, v int"), 11)
+    table.write_batch(spark.createDataFrame([("z", 5)], "k string, v int"), 4)
     assert {r.k: r.v for r in table.read().collect()} == {"z": 5}
 
 
@@ -199,3 +199,80 @@ def test_scheduled_tasks_run_in_order_and_retry_cleanly(spark, scratch):
     assert regions == {"North": 2, "South": 1}
     with pytest.raises(ValueError):
         run_task(spark, "unknown", landing, root)
+
+
+def test_a_failed_attempt_leaves_no_rows(spark, scratch, monkeypatch):
+    m = Medallion(spark, MedallionPaths(f"{scratch}/landing", f"{scratch}/run"))
+    _write_file(m.paths.landing, "a.json", [_order("a", 0), _order("b", 1, quantity=-1)], datetime(2024, 1, 1))
+    publish = fs.publish
+
+    def fail(*args):
+        raise OSError("lost after its files were written")
+
+    monkeypatch.setattr(fs, "publish", fail)
+    with pytest.raises(Exception, match="lost after"):
+        m.bronze_job().start(AVAILABLE_NOW).awaitTermination()
+    assert m.bronze().count() == 0
+    monkeypatch.setattr(fs, "publish", publish)
+    m.run_available_now()
+    assert [df.count() for df in (m.bronze(), m.silver(), m.quarantine())] == [2, 1, 1]
+
+
+def test_files_of_any_age_are_taken(spark, scratch):
+    m = Medallion(spark, MedallionPaths(f"{scratch}/landing", f"{scratch}/run"))
+    for name, landed in (("new", datetime(2024, 1, 1)), ("restored", datetime(1970, 1, 2)), ("next", datetime(2024, 1, 2))):
+        _write_file(m.paths.landing, f"{name}.json", [_order(name, 0)], landed)
+        m.run_available_now()
+    assert {r.order_id for r in m.silver().collect()} == {"new", "restored", "next"}
+
+
+def test_unusual_fields_do_not_stop_ingestion(spark, scratch):
+    job = BronzeIngest(spark, f"{scratch}/landing", f"{scratch}/schema", f"{scratch}/ck", f"{scratch}/bronze")
+    # Made-up lines: another case, an empty object, names the table uses, and a field that is null at first.
+    lines = ['{"region":"N","Region":"S"}', '{"x":{}}', '{"_raw":1,"batch":2,"_landed_at":"now"}', '{"later":null}', '{"later":{"days":2}}']
+    for i, line in enumerate(lines):
+        _write_file(f"{scratch}/landing", f"{i}.json", [line], datetime(2024, 1, 1, 0, i))
+        job.start(AVAILABLE_NOW).awaitTermination()
+    rows = {r._source_file: r for r in read_bronze(spark, f"{scratch}/bronze", job.schema()).collect()}
+    assert [rows[f"{i}.json"]._raw for i in range(len(lines))] == lines
+    assert (rows["0.json"]["region"], rows["0.json"]["Region"]) == ("N", "S")
+    assert rows["4.json"].later.days == 2 and rows["3.json"].later is None
+    assert job.schema().names == [*FIXED_SCHEMA.names, "Region", "later"]
+
+
+def test_silver_keeps_the_earliest_file_s_copy(spark, scratch):
+    m = Medallion(spark, MedallionPaths(f"{scratch}/landing", f"{scratch}/run"))
+    base = datetime(2024, 1, 1)
+    status = ["shipped", "placed", "packed"]
+    for i, late in enumerate((2, 0, 1)):
+        _write_file(m.paths.landing, f"{i}.json", [_order(f"o{k}", k, order_status=status[i]) for k in range(50)], base + timedelta(minutes=late))
+    m.run_available_now()
+    _write_file(m.paths.landing, "again.json", [_order("o1", 0, order_status="returned"), _order("new", 0)], base + timedelta(minutes=9))
+    m.run_available_now()
+    rows = m.silver().collect()
+    assert len(rows) == 51 and {(r._source_file, r.order_status) for r in rows} == {("1.json", "placed"), ("again.json", "placed")}
+
+
+def test_a_backfill_does_not_hide_later_batches(spark, scratch):
+    m = Medallion(spark, MedallionPaths(f"{scratch}/landing", f"{scratch}/run"))
+    base = datetime(2024, 1, 1)
+    _write_file(m.paths.landing, "1.json", [_order("a", 0)], base)
+    m.run_available_now()
+    table = m.gold_job().table("orders_by_region")
+    table.replace(table.read())
+    _write_file(m.paths.landing, "2.json", [_order("b", 1)], base + timedelta(minutes=1))
+    m.run_available_now()
+    assert [(r.region, r.order_count) for r in table.read().collect()] == [("North", 2)]
+
+
+def test_continuous_run_finishes_its_backlog(spark, scratch):
+    m = Medallion(spark, MedallionPaths(f"{scratch}/landing", f"{scratch}/run"))
+    queries = m.start_continuous("1 second", "1 second")
+    try:
+        for i in range(2):
+            _write_file(m.paths.landing, f"{i}.json", [_order(f"o{i}", i)], datetime(2024, 1, 1, 0, i))
+            finish_backlog(queries)
+            assert {r.region: r.order_count for r in m.gold("orders_by_region").collect()} == {"North": i + 1}
+    finally:
+        for q in queries:
+            q.stop()
