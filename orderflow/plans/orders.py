@@ -15,7 +15,7 @@ from orderflow.functions.casts import money_sum, parse_event_time, to_double, to
 from orderflow.functions.json_lines import is_blank, parse_object, strip_trailing_cr
 from orderflow.operators.dedupe import keep_first
 from orderflow.operators.quality import RuleSet, definitely_invalid, split_valid, validate
-from orderflow.sources.feed import landed_lines, read_table
+from orderflow.sources.feed import landed_lines, read_table, spread
 
 # The eleven fields of an order event, in their documented order.
 ORDER_FIELDS = [
@@ -169,7 +169,14 @@ class OrderLayers:
         return landed_lines(self.table("order_feed"), self.table("landing_files"))
 
     def bronze(self) -> DataFrame:
-        return bronze_from_lines(self.lines(), self.schema)
+        """Every landed line, parsed before it meets its file: the join then moves only the
+        columns that its consumer reads, not the raw text."""
+        parsed = parse_bronze(spread(self.table("order_feed")), self.schema, carry=[
+            F.col("line_id").alias("_line_id"), F.col("line_no").alias("_line_no"), F.col("file_id").alias("_file_id")])
+        files = self.table("landing_files").select(
+            F.col("file_id").alias("_file_id"), F.col("file_name").alias("_source_file"),
+            F.col("landed_at").alias("_landed_at"), F.col("producer").alias("_producer"))
+        return parsed.drop("_source_file").join(files, "_file_id").select(*self.schema.names, *LINEAGE, *CARRIED)
 
     def cast(self) -> DataFrame:
         return cast_orders(self.bronze())

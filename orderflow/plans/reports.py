@@ -171,14 +171,21 @@ def upsert_regions(spark: SparkSession, base_dir: str, cutoff: datetime = DEFAUL
 
     The source holds, for each region with a silver row from a file landed at or after the
     cutoff, its totals over all silver; the merge replaces matching keys (null matching
-    null) and inserts the rest, which equals the totals over all silver.
+    null) and inserts the rest, which equals the totals over all silver. Both sides come from
+    one pass over silver, stored as one small row per region.
     """
+    from orderflow.streaming.control import work_root
+
+    work_root(spark)
     silver = OrderLayers(spark, base_dir).silver(["region", "total_amount", "_landed_at"])
-    cut = F.lit(cutoff).cast("timestamp")
-    target = group_totals(silver.where(F.col("_landed_at") < cut), ["region"], region_aggs())
-    touched = silver.where(F.col("_landed_at") >= cut).select("region").distinct()
-    all_totals = group_totals(silver, ["region"], region_aggs())
-    source = all_totals.join(touched, all_totals["region"].eqNullSafe(touched["region"]), "left_semi")
+    early = F.col("_landed_at") < F.lit(cutoff).cast("timestamp")
+    regions = silver.groupBy("region").agg(
+        F.count_if(early).alias("early_rows"), F.count_if(~early).alias("late_rows"),
+        F.count(F.when(early, F.col("order_id"))).alias("early_count"), money_sum(F.when(early, F.col("total_amount"))).alias("early_revenue"),
+        *region_aggs()).checkpoint()
+    target = regions.where("early_rows > 0").select(
+        "region", F.col("early_count").alias("order_count"), F.col("early_revenue").alias("total_revenue"))
+    source = regions.where("late_rows > 0").select("region", "order_count", "total_revenue")
     return upsert(target, source, ["region"])
 
 
