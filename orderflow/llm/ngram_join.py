@@ -137,7 +137,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     verified = _join_regions(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
                              regions.join(first.select("doc_id", "n_shingles").distinct(), F.col("node") == F.col("doc_id"))
                              .select("doc_id", F.col("component").alias("region"), "n_shingles"), words, percent)
-    components = connected_components(verified.union(same))
+    components = connected_components(materialize(verified.union(same), "links"))
     return sets.join(components, sets.doc_id == components.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
