@@ -1,45 +1,46 @@
 """Scoring texts with a language model made of mixed bit predictors.
 
-A word is spelled bit by bit. Several predictors, each looking at another number of preceding
-bytes, say how likely the next bit is; a gated logistic mixer weighs their votes, and a last table
-corrects what the mixer habitually gets wrong. Predictors count over all training texts. Mixer and
-correction learn online from single words and then stay as they are, so a text's score doesn't
-depend on what was scored before it.
-
-Words seen in training get their probability by how often each class of texts uses them, new ones
-by their spelling.
-Which class a text belongs to is not given: the classes' shares are refined with every word, by
-how well each foresaw it. Over a whole text this comes to the mean of its probabilities by class.
+A text is predicted bit by bit. Several predictors say how likely the next bit is: some look at the
+preceding bytes, whatever words these belong to, one at the word so far (which comes to the word's
+frequency) and one at the word so far and the word before it. A gated logistic mixer weighs their
+votes, and a last table corrects what the mixer habitually gets wrong.
+
+Predictors, mixer and correction are learnt from all training texts and then stay as they are, so a
+text's score doesn't depend on what was scored before it. All are sums over texts, so it doesn't
+matter how these are dealt to tasks.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from itertools import repeat
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from orderflow.llm.common import bound_text_batches, map_texts, materialize
+from orderflow.llm.shingles import BASE, DOWN, UP, VALUES, mix
 
 #: The token that ends a text. White space never occurs in words: this can't be one.
 END = b"\n"
-ORDERS = (1, 2, 3, 5, 8)
-SLOT_BITS = 19
-SLOTS = 1 << SLOT_BITS
-BLOCK = 1 << 15
-SLICE_BYTES = 1 << 17
+ORDERS = (2, 4, 6)
+PREDICTORS = len(ORDERS) + 2
+#: How often the word so far, and it after the word before it, were met: least counts of each step.
+WORD_STEPS, PAIR_STEPS = (1, 2, 4, 16, 256), (1, 3, 16)
+GATES = 8 * (len(WORD_STEPS) + 1) * (len(PAIR_STEPS) + 1)
+#: Slots of each predictor for every distinct training word, as powers of two.
+WORD_SLOT_BITS = (0, 2, 4, 4, 4)
+LEAST_SLOT_BITS = 16
+BLOCK = 1 << 16
+SLICE_BYTES = 1 << 14
 COUNTED_WORDS = 300_000
-TABLE_WORDS = 1 << 19
-BATCH_WORDS = 1 << 14
 PRIOR = 0.4
 KNOTS = 33
-CLASSES = 4
-TRAITS = 1 << 10
+NEWTON_STEPS = 2
+#: Counts are kept in a byte: exactly up to 63, then in steps of an eighth.
+LEVELS = np.concatenate([np.arange(64), 64 * 1.125 ** np.arange(192)])
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -47,222 +48,236 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def spell(words: list[bytes]):
-    """Every bit of every word with what its predictors look at, slice by slice.
+def joined(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' words with single spaces and an end each, and where each text ends."""
+    plain = [b" ".join((t or b"").lower().split()) + END for t in texts]
+    return np.frombuffer(b"".join(plain), np.uint8), np.cumsum([len(t) for t in plain])
 
-    Yields (word index, slots by order, bit, bit number). A space ends a word; its contexts begin
-    with the word itself.
-    """
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    data = np.frombuffer(b" ".join([*words, b""]), np.uint8)
-    owner = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+def contexts(data: np.ndarray, chosen: range):
+    """What the chosen predictors look at before every byte, slice by slice, as (offset, bytes,
+    hashes by predictor). Nothing reaches back into an earlier text."""
+    word, length, last = np.zeros(1, np.uint64), 0, np.zeros(1, np.uint64)  # the unfinished word and the one before it
     for at in range(0, len(data), SLICE_BYTES):
-        part = slice(at, at + SLICE_BYTES)
-        byte, own, deep = data[part].astype(np.uint32), owner[part], place[part]
-        code, contexts = np.zeros(len(byte), np.uint32), []
-        for k in range(1, max(ORDERS) + 1):
-            before = data[np.maximum(np.arange(at, at + len(byte)) - k, 0)]
-            code = (code + np.where(deep >= k, before, 0).astype(np.uint32) + np.uint32(1)) * np.uint32(0x9E3779B1)
-            code ^= code >> np.uint32(15)
-            if k in ORDERS:
-                contexts.append(code * np.uint32(0x85EBCA6B) + np.uint32(k))
-        node = np.ones(len(byte), np.uint32)
-        for number in range(8):
-            bit = (byte >> np.uint32(7 - number)) & np.uint32(1)
-            slots = [((c ^ (node * np.uint32(0xC2B2AE35))) * np.uint32(0x27D4EB2F)) >> np.uint32(32 - SLOT_BITS) for c in contexts]
-            yield own, slots, bit, number
-            node = node * np.uint32(2) + bit
+        part = data[at:at + SLICE_BYTES]
+        n, out = len(part), []
+        code, inside = np.zeros(n, np.uint64), np.ones(n, bool)
+        for k in range(1, max(ORDERS) + 1 if chosen[0] < len(ORDERS) else 0):
+            before = data[np.maximum(np.arange(at - k, at - k + n), 0)]
+            inside &= (before != END[0]) & (np.arange(at - k, at - k + n) >= 0)
+            code = code * np.uint64(257) + np.where(inside, before, 0)
+            if k in ORDERS and ORDERS.index(k) in chosen:
+                out.append(mix(code + np.uint64(k << 56)))
+        if chosen[-1] >= len(ORDERS):
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[part] * UP[:n], dtype=np.uint64)])
+            closes = (part == 32) | (part == END[0])
+            ends = np.flatnonzero(closes)
+            start, own = np.concatenate([[0], ends + 1]), np.cumsum(closes) - closes
+            so_far = (total[:n] - total[start[own]]) * DOWN[start[own]]
+            carried = int(ends[0]) + 1 if len(ends) else n
+            shift = np.uint64(pow(BASE, length, 1 << 64))
+            so_far[:carried] = word + total[:carried] * shift
+            previous = np.concatenate([last, np.where(part[ends] == END[0], np.uint64(0), mix(so_far[ends] + np.uint64(1)))])
+            if len(ends):
+                word, length, last = (total[n:] - total[start[-1:]]) * DOWN[start[-1:]], n - int(start[-1]), previous[-1:]
+            else:
+                word, length = word + total[n:] * shift, length + n
+            out += [mix(so_far + seed) for k, seed in ((len(ORDERS), np.uint64(7)), (len(ORDERS) + 1, previous[own])) if k in chosen]
+        yield at, part, out
+
+
+def spell(data: np.ndarray, slot_bits: list[int], chosen: range = range(PREDICTORS)):
+    """Every bit of ``data`` with the slots that the chosen predictors keep for it.
+
+    Yields (offset, slots by predictor, bit, bit number). Half a byte's slots lie side by side.
+    """
+    for at, part, found in contexts(data, chosen):
+        for half in range(2):
+            if half:
+                found = [mix(c + (part >> 4) + np.uint64(1)) for c in found]
+            groups = [((c >> np.uint64(68 - slot_bits[k])) << np.uint64(4)).astype(np.int64) for k, c in zip(chosen, found)]
+            node = np.ones(len(part), np.int64)
+            for number in range(4 * half, 4 * half + 4):
+                bit = (part >> (7 - number)) & 1
+                yield at, [g + node for g in groups], bit, number
+                node = node * 2 + bit
+
+
+def _votes() -> np.ndarray:
+    """Log-odds by both counts: as they are, without one zero, and without one one."""
+    less = np.maximum(LEVELS - 1, 0)
+    return np.stack([np.log((ones + PRIOR)[:, None] / (zeros + PRIOR)).ravel().astype(np.float32)
+                     for zeros, ones in ((LEVELS, LEVELS), (less, LEVELS), (LEVELS, less))])
 
 
 class Mixer:
-    """Combines the predictors' log-odds; weights are chosen by bit number and known contexts."""
-
-    def __init__(self, counts: np.ndarray) -> None:
-        self.counts = counts  # order x slot x (zeros, ones)
-        gates = 8 * (len(ORDERS) + 1)
-        self.weights = np.full((gates, len(ORDERS)), 0.3)
-        self.knots = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, KNOTS))), (gates, 1))
-        self.odds = np.log((counts[..., 1] + PRIOR) / (counts[..., 0] + PRIOR)).astype(np.float32)
-
-    def _mix(self, votes: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        gate = np.count_nonzero(votes, axis=1) * 8 + number
-        total = np.clip((votes * self.weights[gate]).sum(axis=1), -7.99, 7.99)
-        knot = np.rint((total + 8) * ((KNOTS - 1) / 16)).astype(np.int64)
-        return gate, 1 / (1 + np.exp(-total)), knot, self.knots[gate, knot]
-
-    def learn(self, words: list[bytes], rate: float = 0.02, batch: int = 256) -> None:
-        """Go through ``words`` once; each is predicted from the counts without itself."""
-        for at in range(0, len(words), batch):
-            for _, slots, bit, number in spell(words[at:at + batch]):
-                zeros, ones = (np.stack([self.counts[k, s, side] for k, s in enumerate(slots)], axis=1) for side in (0, 1))
-                ones, zeros = np.maximum(ones - bit[:, None], 0), np.maximum(zeros - (1.0 - bit)[:, None], 0)
-                votes = np.log((ones + PRIOR) / (zeros + PRIOR))
-                gate, chance, knot, refined = self._mix(votes, number)
-                alike = np.bincount(gate, minlength=len(self.weights))[gate]
-                np.add.at(self.weights, gate, (rate * (bit - chance) / alike)[:, None] * votes)
-                alike = np.bincount(gate * KNOTS + knot, minlength=self.knots.size)[gate * KNOTS + knot]
-                np.add.at(self.knots, (gate, knot), 0.1 * (bit - refined) / alike)
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 of each word's probability."""
-        total = np.zeros(len(words))
-        for own, slots, bit, number in spell(words):
-            votes = np.stack([self.odds[k][s] for k, s in enumerate(slots)], axis=1)
-            _, chance, _, refined = self._mix(votes, number)
-            chance = np.clip((chance + refined) / 2, 1e-6, 1 - 1e-6)
-            total += np.bincount(own, np.log10(np.where(bit == 1, chance, 1 - chance)), len(words))
+    """Combines the predictors' log-odds; weights are chosen by bit number and by how
+    often the word so far was met, alone and after the word before it."""
+
+    def __init__(self, counts: list[np.ndarray]) -> None:
+        self.counts = counts  # by predictor and slot: levels of ones and zeros in one number
+        self.slot_bits = [len(c).bit_length() - 1 for c in counts]
+        self.votes = _votes()
+        total = (LEVELS[:, None] + LEVELS).ravel()
+        self.word_gates, self.pair_gates = (np.stack([np.digitize(total - less, steps) for less in (0, 1)]) * size for steps, size in (
+            (WORD_STEPS, 8 * (len(PAIR_STEPS) + 1)), (PAIR_STEPS, 8)))
+        self.weights = np.full((GATES, PREDICTORS), 0.3, np.float32)
+        self.knots = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, KNOTS))), (GATES, 1))
+
+    def _mix(self, slots: list[np.ndarray], number: int, without: np.ndarray | None = None):
+        """Votes, gates, the mixed chance of a one and its knot; ``without`` takes a bit's own count out."""
+        table, own = self.votes[0], 0
+        if without is not None:
+            table, own = self.votes.ravel(), (without.astype(np.int64) + 1) * self.votes.shape[1]
+        votes = np.empty((PREDICTORS, len(slots[0])), np.float32)
+        gate, total = np.full(len(slots[0]), number), np.zeros(len(slots[0]), np.float32)
+        for k, vote in enumerate(votes):
+            seen = self.counts[k].take(slots[k])
+            table.take(own + seen, out=vote, mode="clip")
+            if k >= len(ORDERS):
+                gate += (self.word_gates if k == len(ORDERS) else self.pair_gates)[int(without is not None)].take(seen)
+        for vote, weights in zip(votes, self.weights.T):
+            total += vote * weights.take(gate)
+        total = np.clip(total, -7.99, 7.99)
+        return votes, gate, 1 / (1 + np.exp(-total)), ((total + 8) * ((KNOTS - 1) / 16) + 0.5).astype(np.int64)
+
+    def slopes(self, data: np.ndarray) -> np.ndarray:
+        """By gate, the slope and curvature of the log-likelihood; each bit is predicted without itself."""
+        out = np.zeros((GATES, PREDICTORS, PREDICTORS + 1))
+        for _, slots, bit, number in spell(data, self.slot_bits):
+            votes, gate, chance, _ = self._mix(slots, number, bit)
+            order = np.argsort(gate.astype(np.uint8), kind="stable")
+            votes, chance, bit = votes.take(order, axis=1), chance.take(order), bit.take(order)
+            ends = np.cumsum(np.bincount(gate, minlength=GATES))
+            for g in np.unique(gate):
+                own = slice(ends[g - 1] if g else 0, ends[g])
+                v, p = votes[:, own], chance[own]
+                out[g, :, 0] += v @ (bit[own] - p)
+                out[g, :, 1:] += (v * (p * (1 - p))) @ v.T
+        return out
+
+    def outcomes(self, data: np.ndarray) -> np.ndarray:
+        """By gate and knot, how often a zero and a one came."""
+        out = np.zeros(GATES * KNOTS * 2)
+        for _, slots, bit, number in spell(data, self.slot_bits):
+            _, gate, _, knot = self._mix(slots, number, bit)
+            out += np.bincount((gate * KNOTS + knot) * 2 + bit, minlength=len(out))
+        return out.reshape(GATES, KNOTS, 2)
+
+    def score(self, texts: list[bytes | None]) -> np.ndarray:
+        """log10 of each text's probability."""
+        data, ends = joined(texts)
+        total = np.zeros(len(texts))
+        for at, slots, bit, number in spell(data, self.slot_bits):
+            _, gate, chance, knot = self._mix(slots, number)
+            chance = np.clip((chance + self.knots.take(gate * KNOTS + knot)) / 2, 1e-6, 1 - 1e-6)
+            chance = np.where(bit == 1, chance, 1 - chance)
+            whole = chance if number == 0 else whole * chance
+            if number == 7:
+                own = np.searchsorted(ends, np.arange(at, at + len(bit)), "right")
+                total += np.bincount(own, np.log10(whole), len(texts))
         return total
 
 
-def traits(words: list[bytes]) -> np.ndarray:
-    """How often hashed words occur, as a vector of fixed size."""
-    return np.bincount(np.fromiter(map(crc32, words), np.int64, len(words)) % TRAITS, minlength=TRAITS)
-
-
-def learn_classes(docs: DataFrame, learn: str, text: str, fit_docs: int) -> np.ndarray:
-    """log-probabilities of traits by class, fitted on about ``fit_docs`` random training texts
-    as a mixture of word distributions."""
-    known = docs.where(F.col(learn) & F.col(text).isNotNull())
-    share = fit_docs / max(known.count(), 1)
-    drawn = F.pmod(F.xxhash64(text), F.lit(1 << 20)) < share * (1 << 20)
-
-    def compute(texts: pa.Array, rows: pa.StructArray) -> list[pa.Array]:
-        return [pa.array([traits(tokens(t)).astype(np.float32).tobytes() for t in texts.to_pylist()], pa.binary())]
-
-    rows = map_texts(known.where(drawn), compute, "traits binary", [learn], text).select("traits").toArrow()["traits"]
-    seen = np.array([np.frombuffer(t, np.float32) for t in rows.to_pylist()]).reshape(len(rows), TRAITS)
-    rng, best, most = np.random.default_rng(2), np.zeros((TRAITS, CLASSES)), -np.inf
-    for _ in range(8 if len(seen) else 0):
-        share = rng.dirichlet(np.ones(CLASSES), len(seen))
-        for _ in range(25):
-            odds = share.T @ seen + 0.5
-            odds = np.log(odds / odds.sum(axis=1, keepdims=True)).T
-            fit = seen @ odds
-            top = fit.max(axis=1, keepdims=True)
-            share = np.exp(fit - top)
-            total = float((top[:, 0] + np.log(share.sum(axis=1))).sum())
-            share /= share.sum(axis=1, keepdims=True)
-        if total > most:
-            best, most = odds, total
-    return best
-
-
-def count_words(docs: DataFrame, learn: str, text: str, classes: np.ndarray) -> DataFrame:
-    """(word, n, learned, in_0, in_1, ...): occurrences in all texts, in training texts, and in
-    those of each class."""
+def count_words(docs: DataFrame, learn: str, text: str) -> DataFrame:
+    """(word, n, learned): occurrences in all texts and in training texts."""
     def run(batches):
-        counts = [Counter() for _ in range(CLASSES + 1)]
+        counts = [Counter(), Counter()]
         for batch in batches:
             for learned, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = tokens(value)
-                counts[int((traits(own) @ classes).argmax()) if learned else CLASSES].update(own)
+                counts[learned].update(tokens(value))
             if sum(map(len, counts)) > COUNTED_WORDS:
                 yield from _counted(counts)
-                counts = [Counter() for _ in range(CLASSES + 1)]
+                counts = [Counter(), Counter()]
         yield from _counted(counts)
 
     bound_text_batches(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(learn), F.lit(False)).alias("learn"), F.col(text).cast("binary").alias("text"))
-    counted = rows.mapInArrow(run, "word binary, class int, n long")
-    own = [F.sum(F.when(F.col("class") == k, F.col("n")).otherwise(0)).alias(f"in_{k}") for k in range(CLASSES)]
-    counted = counted.groupBy("word").agg(F.sum("n").alias("n"), *own)
-    return counted.withColumn("learned", sum(F.col(f"in_{k}") for k in range(CLASSES)))
+    counted = rows.mapInArrow(run, "word binary, learn boolean, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum(F.when(F.col("learn"), F.col("n")).otherwise(0)).alias("learned"))
 
 
 def _counted(counts: list[Counter]):
-    for k, own in enumerate(counts):
-        yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.binary()), pa.array(np.full(len(own), k, np.int32)),
-                                          pa.array(list(own.values()), pa.int64())], ["word", "class", "n"])
+    for learned, own in enumerate(counts):
+        yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.binary()), pa.array(np.full(len(own), bool(learned))),
+                                          pa.array(list(own.values()), pa.int64())], ["word", "learn", "n"])
 
 
-def regroup(batches, rows: int = BATCH_WORDS):
-    """The same rows in batches of at least ``rows``, the last excepted."""
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= rows:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
+def count_contexts(texts: DataFrame, size: int, slot_bits: list[int]) -> list[np.ndarray]:
+    """How often each predictor's contexts were followed by a zero and by a one, as levels.
 
+    ``texts`` has one binary column of ``size`` bytes in all. Predictors are counted one after the
+    other, so that a task holds the table of one only.
+    """
+    schema, out = "block int, counts binary", [np.zeros(1 << b, np.uint16) for b in slot_bits]
+    for k in range(PREDICTORS):
+        # A task that fills a table should read about as much text.
+        tasks = max(1, round(size / (2 << slot_bits[k])))
+
+        def run(batches, k=k):
+            counts = np.zeros(2 << slot_bits[k], np.uint32)
+            for batch in batches:
+                for _, (slots,), bit, _ in spell(joined(batch.column(0).to_pylist())[0], slot_bits, range(k, k + 1)):
+                    np.add.at(counts, slots * 2 + bit, np.uint32(1))
+            for block, own in enumerate(counts.reshape(-1, BLOCK)):
+                if own.any():
+                    yield _block(block, own, "zstd")
+
+        def add(batches):
+            total: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    total[block] = total.get(block, 0) + np.frombuffer(pa.decompress(counts, 4 * BLOCK, "zstd"), np.uint32).astype(np.uint64)
+            for block, counts in total.items():
+                level = (np.searchsorted(LEVELS, counts, "right") - 1).reshape(-1, 2).astype(np.uint16)
+                yield _block(block, level[:, 1] * np.uint16(256) + level[:, 0])
+
+        for row in texts.coalesce(tasks).mapInArrow(run, schema).repartition("block").mapInArrow(add, schema).toLocalIterator():
+            out[k][row.block * (BLOCK // 2):(row.block + 1) * (BLOCK // 2)] = np.frombuffer(row.counts, np.uint16)
+    return out
+
+
+def _block(block: int, counts: np.ndarray, codec: str | None = None) -> pa.RecordBatch:
+    data = pa.compress(counts.tobytes(), codec, asbytes=True) if codec else counts.tobytes()
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([data], pa.binary())], ["block", "counts"])
+
+
+def _sum_over(texts: DataFrame, mixer: Mixer, measure: str) -> np.ndarray:
+    """The sum of one of the mixer's measures over all texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(mixer)
 
-def count_contexts(vocabulary: DataFrame, distinct: int) -> np.ndarray:
-    """How often each predictor's context was followed by a zero and by a one, over distinct words."""
     def run(batches):
-        counts = np.zeros((len(ORDERS), 2 * SLOTS))
-        for batch in regroup(batches):
-            for _, slots, bit, _ in spell(batch.column(0).to_pylist()):
-                for k, slot in enumerate(slots):
-                    np.add.at(counts[k], slot.astype(np.int64) * 2 + bit, 1.0)
-        yield _blocks({k: b for k, b in enumerate(counts.reshape(-1, BLOCK)) if b.any()})
-
-    def add(batches):
-        total: dict[int, np.ndarray] = {}
+        total = 0
         for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[block] = total.get(block, 0) + np.frombuffer(counts)
-        yield _blocks(total)
-
-    schema = "block int, counts binary"
-    # The tables have a fixed size: a task that fills one should read many words.
-    tables = vocabulary.select("word").coalesce(max(1, round(distinct / TABLE_WORDS))).mapInArrow(run, schema)
-    out = np.zeros((len(ORDERS) * 2 * SLOTS // BLOCK, BLOCK))
-    for row in tables.repartition("block").mapInArrow(add, schema).toLocalIterator():
-        out[row.block] += np.frombuffer(row.counts)
-    return out.reshape(len(ORDERS), SLOTS, 2)
-
-
-def _blocks(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()),
-                                       pa.array([c.tobytes() for c in counts.values()], pa.binary())], ["block", "counts"])
-
-
-def train(vocabulary: DataFrame, distinct: int, fit_words: int) -> Mixer:
-    """Count contexts over all distinct training words; fit the mixer on about ``fit_words``."""
-    mixer = Mixer(count_contexts(vocabulary, distinct))
-    drawn = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < fit_words / max(distinct, 1) * (1 << 30)
-    words = vocabulary.where(drawn).select("word").toArrow()["word"].to_pylist()
-    mixer.learn([words[i] for i in np.random.default_rng(1).permutation(len(words))])
+            total = total + getattr(shared.value, measure)(joined(batch.column(0).to_pylist())[0])
+        if not np.isscalar(total):
+            yield _block(0, total)
+
+    total = getattr(mixer, measure)(np.zeros(0, np.uint8))
+    for row in texts.mapInArrow(run, "block int, counts binary").toLocalIterator():
+        total += np.frombuffer(row.counts).reshape(total.shape)
+    shared.destroy()
+    return total
+
+
+def train(docs: DataFrame, learn: str, text: str, distinct: int) -> Mixer:
+    """Learn predictors, mixer and correction, each from all training texts."""
+    texts = docs.where(F.col(learn)).select(F.col(text).cast("binary").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slot_bits = [max(LEAST_SLOT_BITS, distinct.bit_length() + more) for more in WORD_SLOT_BITS]
+    mixer = Mixer(count_contexts(texts, size, slot_bits))
+    for _ in range(NEWTON_STEPS):
+        found = _sum_over(texts, mixer, "slopes")
+        # The added curvature keeps the weights of rare gates near their start.
+        steps = np.linalg.solve(found[..., 1:] + 10 * np.eye(PREDICTORS), found[..., :1])[..., 0]
+        mixer.weights = (mixer.weights + steps).astype(np.float32)
+    seen = _sum_over(texts, mixer, "outcomes")
+    mixer.knots = (seen[..., 1] + 4 * mixer.knots) / (seen.sum(axis=2) + 4)
     return mixer
 
 
-def score_words(vocabulary: DataFrame, fit_words: int) -> tuple[DataFrame, int]:
-    """log10 of each word's probability by training frequency (``base``) and in each class
-    (``as_0``, ``as_1``, ...), and the number of training tokens."""
-    seen, ks = F.col("learned") > 0, range(CLASSES)
-    sums = vocabulary.agg(F.sum("learned").alias("all"), F.count_if(seen).alias("words"), *[F.sum(f"in_{k}").alias(f"all_{k}") for k in ks],
-                          *[F.count_if(F.col(f"in_{k}") == 1).alias(f"once_{k}") for k in ks],
-                          F.count_if(F.col("learned") == 1).alias("once")).first()
-    total, words = sums["all"] or 0, sums["words"]
-    mixer = vocabulary.sparkSession.sparkContext.broadcast(train(vocabulary.where(seen), words, fit_words))
-
-    def spell_out(batches):
-        for batch in regroup(batches):
-            spelled = pa.array(mixer.value.score(batch.column(0).to_pylist()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, spelled], [*batch.schema.names, "spelled"])
-
-    counts = vocabulary.select("word", "n", "learned", *[f"in_{k}" for k in ks])
-    spelled = materialize(counts.mapInArrow(spell_out, StructType([*counts.schema, StructField("spelled", DoubleType())])), "spelled-words")
-    # A word is new as often as training words were met only once. The spelling tells new words
-    # apart; what it would give to known ones is dealt out among them.
-    chance = F.pow(F.lit(10.0), "spelled")
-    unused = max(1 - (spelled.where(seen).agg(F.sum(chance)).first()[0] or 0.0), 0.01)
-    new = (sums["once"] + 1) / (total + 2)
-    in_class = []
-    for k in ks:
-        once = sums[f"once_{k}"] + 1
-        known = (F.col(f"in_{k}") + once * F.col("learned") / max(total, 1)) / ((sums[f"all_{k}"] or 0) + once)
-        # A very long word's probability is too small for a number of its own; its logarithm isn't.
-        in_class.append(F.when(seen, F.log10((1 - new) * known)).otherwise(
-            F.col("spelled") + float(np.log10(new / unused))).alias(f"as_{k}"))
-    base = F.log10((F.col("learned") + 0.5) / (total + 0.5 * (words + 1)))
-    return spelled.select("word", "n", seen.cast("long").alias("known"), base.alias("base"), *in_class), total
-
-
 def score_texts(docs: DataFrame, learn: str, keep: list[str] | None = None, text: str = "text",
-                head_words: int = 1 << 19, fit_words: int = 40_000, fit_docs: int = 2_000) -> DataFrame:
+                head_words: int = 1 << 19) -> DataFrame:
     """Score every whole text, learning from those where the column ``learn`` is true.
 
     Returns the struct ``row`` (the columns in ``keep``, all by default), ``n_tokens``,
@@ -275,8 +290,12 @@ def score_texts(docs: DataFrame, learn: str, keep: list[str] | None = None, text
     frequent enough to burden one task.
     """
     keep = docs.columns if keep is None else keep
-    vocabulary = materialize(count_words(docs, learn, text, learn_classes(docs, learn, text, fit_docs)), "vocabulary")
-    scored, total = score_words(vocabulary, fit_words)
+    vocabulary = materialize(count_words(docs, learn, text), "vocabulary")
+    seen = F.col("learned") > 0
+    total, distinct = vocabulary.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(seen)).first()
+    base = F.log10((F.col("learned") + 0.5) / (total + 0.5 * (distinct + 1)))
+    scored = vocabulary.select("word", "n", seen.cast("long").alias("known"), base.alias("base"))
+    mixer = docs.sparkSession.sparkContext.broadcast(train(docs, learn, text, distinct))
     everything = scored.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent = F.col("n") * head_words >= everything
     parts = scored.columns[2:]
@@ -288,7 +307,8 @@ def score_texts(docs: DataFrame, learn: str, keep: list[str] | None = None, text
     def look_up(texts: pa.Array, rows: pa.StructArray) -> list[pa.Array]:
         places, values = shared.value
         sums, sizes, ends, words, times = np.zeros((len(texts), len(parts))), [], [0], [], []
-        for i, value in enumerate(texts.to_pylist()):
+        plain = texts.to_pylist()
+        for i, value in enumerate(plain):
             own = tokens(value)
             at = np.fromiter(map(places.get, own, repeat(-1)), np.int64, len(own))
             sums[i] = values[at].sum(axis=0)
@@ -299,22 +319,19 @@ def score_texts(docs: DataFrame, learn: str, keep: list[str] | None = None, text
             ends.append(len(words))
         rest = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
         return [pa.array(sizes, pa.int64()), pa.array(list(sums), pa.list_(pa.float64())),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest)]
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest), pa.array(mixer.value.score(plain))]
 
     marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(text).alias("text"),
                          F.monotonically_increasing_id().alias("key"),
                          F.octet_length(F.coalesce(F.col(text), F.lit(""))).alias("bytes"))
-    found = materialize(map_texts(marked, look_up, "n_tokens long, sums array<double>, rest array<struct<word: binary, times: long>>",
+    found = materialize(map_texts(marked, look_up, "n_tokens long, sums array<double>, rest array<struct<word: binary, times: long>>, score double",
                                   ["doc", "key", "bytes"]), "text-scores")
     rest = found.select("row.key", F.explode("rest").alias("w")).select("key", "w.word", "w.times")
     rest = rest.join(scored.where(~frequent).drop("n"), "word").groupBy("key").agg(
         *[F.sum(F.col("times") * F.col(c)).alias(c) for c in parts])
-    rows = found.select("row", F.col("row.key").alias("key"), "n_tokens", "sums").join(rest, "key", "left")
-    rows = rows.select("row", "n_tokens", *[(F.col("sums")[i] + F.coalesce(c, F.lit(0.0))).alias(c) for i, c in enumerate(parts)])
-    by_class = [F.col(f"as_{k}") for k in range(CLASSES)]
-    best = F.greatest(*by_class)
-    score = best + F.log10(sum(F.pow(F.lit(10.0), c - best) for c in by_class) / CLASSES)
+    rows = found.select("row", F.col("row.key").alias("key"), "n_tokens", "sums", "score").join(rest, "key", "left")
+    rows = rows.select("row", "n_tokens", "score", *[(F.col("sums")[i] + F.coalesce(c, F.lit(0.0))).alias(c) for i, c in enumerate(parts)])
     return rows.select(
         F.col("row.doc").alias("row"), "n_tokens", F.col("known").cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), score.alias("score"),
-        (-score * float(np.log2(10)) / F.greatest("row.bytes", F.lit(1))).alias("bits_per_byte"))
+        F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), "score",
+        (-F.col("score") * float(np.log2(10)) / F.greatest("row.bytes", F.lit(1))).alias("bits_per_byte"))

@@ -7,11 +7,11 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 _M1, _M2 = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
-_BASE = 0x9E3779B97F4A7C15
+BASE = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(11)
 #: A random 64-bit value for each byte; A-Z share those of a-z. White space ends words.
-_VALUES = _rng.integers(1, 1 << 63, 256, np.uint64)
-_VALUES[65:91] = _VALUES[97:123]
+VALUES = _rng.integers(1, 1 << 63, 256, np.uint64)
+VALUES[65:91] = VALUES[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -31,7 +31,7 @@ def _powers(base: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+UP, DOWN = _powers(BASE), _powers(pow(BASE, -1, 1 << 64))
 
 
 def find_words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,8 +45,8 @@ def find_words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             part, space = part[:cut], space[:cut]
         edge = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
         start, end = edge[::2], edge[1::2]
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[part] * _UP[:len(part)], dtype=np.uint64)])
-        code = mix((total[end] - total[start]) * _DOWN[start] + (end - start).astype(np.uint64))
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[part] * UP[:len(part)], dtype=np.uint64)])
+        code = mix((total[end] - total[start]) * DOWN[start] + (end - start).astype(np.uint64))
         out.append((code, start + at, end + at))
         at += len(part)
     return tuple(np.concatenate(x) for x in zip(*out))
@@ -60,7 +60,7 @@ def shingle_set(text: np.ndarray, size: int) -> np.ndarray:
     size = min(size, len(words))
     code = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
-        code = code * np.uint64(_BASE) + words[i:len(words) - size + 1 + i]
+        code = code * np.uint64(BASE) + words[i:len(words) - size + 1 + i]
     return np.unique(mix(code + np.uint64(size)))
 
 

@@ -26,7 +26,7 @@ def test_frequencies_are_exact_and_the_model_is_better(make_docs, head_words):
     docs = docs.withColumn("learn", docs.doc_id % 3 != 0)
     counts = Counter(t for i, text in enumerate(all_texts) if i % 3 for t in tokens(text and text.encode()))
     total, distinct = sum(counts.values()), len(counts)
-    rows = score_texts(docs, "learn", keep=["doc_id"], head_words=head_words, fit_words=500).collect()
+    rows = score_texts(docs, "learn", keep=["doc_id"], head_words=head_words).collect()
     assert sorted(r["row"].doc_id for r in rows) == list(range(len(all_texts)))
     for r in rows:
         text = all_texts[r["row"].doc_id]
@@ -42,6 +42,15 @@ def test_odd_rows_and_nothing_to_learn_from(spark, odd_docs):
     from pyspark.sql import functions as F
 
     for learn in (True, False):
-        rows = score_texts(odd_docs.withColumn("learn", F.lit(learn)), "learn", fit_words=100).collect()
+        rows = score_texts(odd_docs.withColumn("learn", F.lit(learn)), "learn").collect()
         assert len(rows) == odd_docs.count() and all(math.isfinite(r.score) for r in rows)
     assert score_texts(odd_docs.limit(0).withColumn("learn", F.lit(True)), "learn").count() == 0
+
+
+def test_the_order_of_known_words_counts(make_docs):
+    # Sentences made up for the test: every word is known, only their order differs.
+    plain = "one two three four five six seven eight"
+    docs = make_docs([plain] * 50 + ["eight three six one four seven two five"])
+    rows = {r["row"].doc_id: r for r in score_texts(docs.withColumn("learn", docs.doc_id < 50), "learn", keep=["doc_id"]).collect()}
+    assert rows[0].base_score == pytest.approx(rows[50].base_score) and rows[0].n_known == rows[50].n_known
+    assert rows[0].score > rows[50].score + 3
