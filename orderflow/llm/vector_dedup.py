@@ -20,6 +20,8 @@ from orderflow.operators.joins import broadcast_if_small
 
 CELL_VECTORS = 1024
 BUCKET_VECTORS = 256
+FIT_PAIRS = 4096
+MOST_TABLES = 4096
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -38,21 +40,52 @@ def learn_rotation(sample: np.ndarray, rng: np.random.Generator, rounds: int = 3
     return turn
 
 
+def bit_agreement(sample: np.ndarray, centre: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """How likely a bit is the same for two vectors at ``cosine``, for pairs made from a sample:
+    (2, pairs), with the second vector off in any direction and towards another vector."""
+    own = sample[rng.permutation(len(sample))[:FIT_PAIRS]]
+    out = []
+    for drift in (rng.normal(size=own.shape), np.roll(own, 1, axis=0) - centre):
+        drift = drift - (drift * own).sum(axis=1, keepdims=True) * own
+        drift /= np.maximum(np.linalg.norm(drift, axis=1, keepdims=True), 1e-12)
+        a, b = own - centre, cosine * own + math.sqrt(max(0.0, 1 - cosine ** 2)) * drift - centre
+        sizes = np.maximum(np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1), 1e-12)
+        out.append(1 - np.arccos(np.clip((a * b).sum(axis=1) / sizes, -1, 1)) / math.pi)
+    return np.stack(out)
+
+
+def tables_needed(meet: np.ndarray, miss: float) -> float:
+    """The least number of tables with which at most a share ``miss`` of either kind of pairs
+    meets in none; infinite if it is above ``MOST_TABLES``."""
+    missed = lambda tables: ((1 - meet) ** tables).mean(axis=1).max()
+    low, high = 1, MOST_TABLES
+    if missed(high) > miss:
+        return math.inf
+    while low < high:
+        middle = (low + high) // 2
+        low, high = (low, middle) if missed(middle) <= miss else (middle + 1, high)
+    return low
+
+
 class HammingKeys:
     """Codes of vectors with one dimension, cut into one key for each table.
 
     ``width`` bits make a key, so that a bucket holds about ``BUCKET_VECTORS`` of ``count``
-    vectors. There are as many tables as it takes for two vectors at the least cosine to meet in
-    none of them with a probability of ``miss``; closer ones meet more often.
+    vectors, or more where that spares many tables. There are as many tables as it takes for two
+    vectors at the least cosine to meet in none of them with a probability of ``miss``; closer
+    ones meet more often. Codes are those of centred vectors, so their angles are what counts:
+    these are wider than the vectors' own if all vectors share a direction.
     """
 
     def __init__(self, sample: np.ndarray, count: int, min_cosine: float, miss: float, seed: int = 3) -> None:
         rng, dims = np.random.default_rng(seed), sample.shape[1]
-        self.width = max(1, round(math.log2(max(2.0, count / BUCKET_VECTORS))))
-        meet = (1 - math.acos(min_cosine) / math.pi) ** self.width
-        self.tables = max(1, math.ceil(math.log(miss) / math.log(1 - meet)))
         self.centre = sample.mean(axis=0) if len(sample) > 1 else np.zeros(dims)
-        turns = math.ceil(self.tables * self.width / dims)
+        widest = max(1, round(math.log2(max(2.0, count / BUCKET_VECTORS))))
+        agree = bit_agreement(sample, self.centre, min_cosine, rng)
+        # With a width of 0, one table compares all vectors.
+        choices = [(tables_needed(agree ** width, miss), width) for width in range(widest, -1, -1)]
+        self.tables, self.width = min(choices, key=lambda c: c[0] * (BUCKET_VECTORS + count / 2 ** c[1]))
+        turns = max(1, math.ceil(self.tables * self.width / dims))
         turn = np.concatenate([learn_rotation(sample - self.centre, rng) for _ in range(turns)], axis=1)
         # Bits of one rotation are dealt to the tables in random order.
         self.turn = turn[:, rng.permutation(turn.shape[1])[:self.tables * self.width]]

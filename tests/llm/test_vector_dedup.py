@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from orderflow.llm import vector_dedup
-from orderflow.llm.vector_dedup import near_vectors
+from orderflow.llm.vector_dedup import HammingKeys, near_vectors, unit_rows
 
 
 def brute_force(vectors, least):
@@ -42,3 +42,14 @@ def test_odd_vectors_link_with_nothing(spark):
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(frame).collect()}
     assert got == {**{i: (0, i) for i in range(7)}, 7: (3, 7), 8: (3, 7), 9: (3, 7), 10: (3, 7), 11: (0, 11), None: (0, None)}
     assert near_vectors(frame.limit(0)).count() == 0
+
+
+def test_pairs_meet_although_all_vectors_share_a_direction():
+    rng = np.random.default_rng(8)
+    shared = np.eye(64)[0] * 0.8
+    own = unit_rows(shared + 0.6 * unit_rows(rng.normal(size=(4000, 64)) * (np.arange(64) > 0)))
+    drift = rng.normal(size=own.shape)
+    drift = unit_rows(drift - (drift * own).sum(axis=1, keepdims=True) * own)
+    keys_of = HammingKeys(own, 100_000, 0.9, 0.002)
+    met = (keys_of(own) == keys_of(0.9 * own + np.sqrt(1 - 0.9 ** 2) * drift)).any(axis=1)
+    assert met.mean() >= 0.99
