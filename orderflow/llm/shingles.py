@@ -34,14 +34,33 @@ def _powers(base: int) -> np.ndarray:
 UP, DOWN = _powers(BASE), _powers(pow(BASE, -1, 1 << 64))
 
 
+def _long_word(text: np.ndarray, start: int) -> tuple[np.ndarray, int]:
+    """Hash and end of a word that is longer than a slice."""
+    total, at = np.zeros(1, np.uint64), start
+    while at < len(text):
+        part = text[at:at + SLICE_BYTES]
+        space = _SPACE[part]
+        size = int(np.argmax(space)) if space.any() else len(part)
+        total += (VALUES[part[:size]] * UP[:size]).sum(dtype=np.uint64) * np.array([pow(BASE, at - start, 1 << 64)], np.uint64)
+        at += size
+        if size < len(part):
+            break
+    return mix(total + np.uint64(at - start)), at
+
+
 def find_words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start and end of every word; a word is a run of non-white-space bytes."""
     out, at = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
     while at < len(text):
         part = text[at:at + SLICE_BYTES]
         space = _SPACE[part]
-        if at + len(part) < len(text):  # cut at white space; a word longer than a slice is cut where the slice ends
-            cut = len(part) - int(np.argmax(space[::-1])) if space.any() else len(part)
+        if at + len(part) < len(text):  # cut at white space
+            if not space.any():
+                code, end = _long_word(text, at)
+                out.append((code, np.array([at]), np.array([end])))
+                at = end
+                continue
+            cut = len(part) - int(np.argmax(space[::-1]))
             part, space = part[:cut], space[:cut]
         edge = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
         start, end = edge[::2], edge[1::2]

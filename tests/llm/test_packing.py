@@ -6,6 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from orderflow.llm.packing import WordIds, best_fit, crossover, evolve, pack, tokenize
+from orderflow.llm.shingles import find_words
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -56,3 +57,15 @@ def test_crossover_keeps_every_document_once():
     for bins in (crossover(first, second, sizes, 100, rng), evolve(sizes, 100)):
         assert sorted(i for b in bins for i in b) == list(range(200))
         assert all(sum(sizes[i] for i in b) <= 100 for b in bins)
+
+
+def test_a_word_longer_than_a_slice_stays_whole():
+    # Made-up text without white space, in characters of three bytes.
+    text = "東京" * 200_000
+    for whole in (text, f"a {text} b {text}"):
+        data = whole.encode()
+        codes, start, end = find_words(np.frombuffer(data, np.uint8))
+        assert [data[a:b].decode() for a, b in zip(start, end)] == whole.split()
+        assert len(set(codes.tolist())) == len(set(whole.split()))
+    own = Tokenizer.from_file(TOKENIZER)
+    assert WordIds(TOKENIZER).encode([text.encode()])[0].tolist() == own.encode(text, add_special_tokens=False).ids
