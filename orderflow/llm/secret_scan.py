@@ -1,7 +1,8 @@
 """Finding credentials in texts, and sorting out what only looks like one.
 
-Any long run of letters, digits and the marks that keys use is a finding if it holds a digit. A
-random forest, trained on findings that people have judged, tells keys from checksums, numbers and
+Findings are long runs of letters, digits and the marks that keys use if they hold a digit, strings
+that begin as known kinds of keys do, and whatever is assigned to a password, token or key. A random
+forest, trained on findings that people have judged, tells keys from checksums, numbers and
 names by how the string is made up, where it was found and which words stand beside it.
 """
 
@@ -14,7 +15,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RUN = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
+#: A value after the name of a secret: up to the closing quote, or to white space without the marks before it.
+ASSIGNED = (r"(?<=[=:]\s{0,3}[\"'`]?)(?<=(?i:passw(?:or)?d|passphrase|pwd|secret|token|key)[\"'`]?\s{0,3}[=:]{1,2}\s{0,3}[\"'`]?)"
+            r"(?:(?<=\")[^\"\n]+(?=\")|(?<=')[^'\n]+(?=')|(?<=`)[^`\n]+(?=`)|(?<![\"'`])[^\s\"'`=:][^\s\"'`]*(?<![,;.)\]}]))")
+KNOWN = (r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{20,}|github_pat_\w{20,}|glpat-[\w\-]{16,}|"
+         r"xox[abprs]-[A-Za-z0-9\-]{10,}|sk[-_][\w\-]{16,}|AIza[\w\-]{30,})(?![A-Za-z0-9+/_\-])")
+RUN = ASSIGNED + "|" + KNOWN + r"|(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}"
 #: Words that stand in paths, placeholders and names rather than in random keys.
 WORDS = ("about", "admin", "asset", "build", "cache", "checksum", "config", "data", "default", "demo", "example",
          "file", "http", "image", "index", "local", "name", "page", "password", "path", "placeholder", "public",
