@@ -58,6 +58,11 @@ def map_texts(docs: DataFrame, compute: Callable[[pa.Array, pa.StructArray], lis
     return source.mapInArrow(run, schema)
 
 
+def with_row(df: DataFrame, fields: str) -> StructType:
+    """The struct column ``row`` of ``df`` followed by the fields of a DDL schema."""
+    return StructType([df.schema["row"], *StructType.fromDDL(fields).fields])
+
+
 def hash_share(column: str, parts: int) -> Column:
     """``crc32`` of a key's decimal text modulo ``parts``: a split that never changes."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % parts

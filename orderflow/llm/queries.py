@@ -5,11 +5,14 @@ Every function takes a session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.llm.balanced_shards import assign_shards
+from orderflow.llm.centroid_clusters import cluster_vectors
 from orderflow.llm.common import hash_share, read_table
 from orderflow.llm.context_mixing import score_texts
 from orderflow.llm.decontaminate import covered_words, find_items, is_contaminated
@@ -17,8 +20,10 @@ from orderflow.llm.language_id import identify
 from orderflow.llm.line_dedup import drop_repeated_lines
 from orderflow.llm.ngram_join import near_duplicates
 from orderflow.llm.packing import pack_documents
+from orderflow.llm.vector_codes import encode_vectors
 from orderflow.llm.vector_dedup import near_vectors
 from orderflow.llm.warc import read_records, write_archives
+from orderflow.operators.joins import broadcast_if_small
 from orderflow.streaming.control import new_work_dir
 
 
@@ -73,3 +78,34 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").withColumn("held_out", hash_share("doc_id", 5) == 1)
     found = score_texts(docs.withColumn("learn", ~F.col("held_out")), "learn", keep=["doc_id", "held_out"])
     return found.select("row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in one of eight equally long shards, documents with equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", text.alias("text"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    found = assign_shards(docs, link="text", shards=8, keep=["doc_id", "size", "text_crc32"])
+    return found.select("row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codebook entries, and what that loses in all and by label."""
+    found, books = encode_vectors(read_table(spark, folder, "embeddings"), parts=8, entries=16, rounds=6, scale=4096, keep=["vec_id", "label"])
+    rows = found.select("row.vec_id", "row.label", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"), "error")
+    labels = broadcast_if_small(rows.groupBy(F.col("label").alias("named")).agg(F.sum("error").alias("label_error")))
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("named"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(_digest(books.ravel())).alias("codebooks_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of embeddings, with how far their vectors lie from the centroids."""
+    found, centroids = cluster_vectors(read_table(spark, folder, "embeddings"), clusters=8, rounds=10, dims=64, scale=1024, keep=["vec_id"])
+    inertia = {r.cluster: r.inertia for r in found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    known = spark.createDataFrame([(i, own, sum(inertia.values()), _digest(centroids[i])) for i, own in inertia.items()],
+                                  "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(known), "cluster").select("row.vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def _digest(numbers) -> str:
+    return hashlib.sha256(",".join(str(int(n)) for n in numbers).encode()).hexdigest()
