@@ -1,13 +1,15 @@
 """Scoring texts with a language model made of mixed bit predictors.
 
-A text is predicted bit by bit. Several predictors say how likely the next bit is: some look at the
-preceding bytes, whatever words these belong to, one at the word so far (which comes to the word's
-frequency) and one at the word so far and the word before it. A gated logistic mixer weighs their
-votes, and a last table corrects what the mixer habitually gets wrong.
-
-Predictors, mixer and correction are learnt from all training texts and then stay as they are, so a
-text's score doesn't depend on what was scored before it. All are sums over texts, so it doesn't
-matter how these are dealt to tasks.
+A text is a row of yes-or-no decisions. Frequent words have a short binary code each; the others are
+spelled, letter by letter, in codes of their own. Several predictors say how likely the next bit is:
+the frequency of what the code still leaves open, and two tables of counts, found by hashes of the
+code so far and its context: the word before and its ending, or the letters before in a spelled word. A gated
+logistic mixer weighs their votes; the gate depends on how often the contexts were met.
+
+One pass over the training texts learns counts and weights: each task goes through its texts in order,
+predicts before it counts and moves the weights after every stretch. Counts are added up over tasks,
+weights averaged. Within a text, its own corrections of the weights go on from there, so they adapt to
+the text while its score doesn't depend on any other. All tables have one stated size at every input.
 """
 
 from __future__ import annotations
@@ -21,26 +23,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.common import bound_text_batches, map_texts, materialize
-from orderflow.llm.shingles import BASE, DOWN, UP, VALUES, mix
+from orderflow.llm.shingles import mix
 
 #: The token that ends a text. White space never occurs in words: this can't be one.
 END = b"\n"
-ORDERS = (2, 4, 6)
-PREDICTORS = len(ORDERS) + 2
-#: How often the word so far, and it after the word before it, were met: least counts of each step.
-WORD_STEPS, PAIR_STEPS = (1, 2, 4, 16, 256), (1, 3, 16)
-GATES = 8 * (len(WORD_STEPS) + 1) * (len(PAIR_STEPS) + 1)
-#: Slots of each predictor for every distinct training word, as powers of two.
-WORD_SLOT_BITS = (0, 2, 4, 4, 4)
-LEAST_SLOT_BITS = 16
+SPACE = 32
+#: Words with a code of their own at most. The dictionary is held by every worker.
+CODED_WORDS = 1 << 18
+SLOT_BITS = 22
+TABLES = 2
+#: Symbols of a text between two adaptations, and texts that are read side by side.
+STRETCH, TEXTS = 64, 32
+PRIOR = 0.15
+#: Least counts of each step of the gates.
+STEPS = (1, 2, 4, 16)
+GATES = 2 * (len(STEPS) + 1) ** 2
+LEARNING_RATE, OWN_RATE = 0.02, 2.0
+#: Of the frequency and of each table, for words' codes and for letters.
+FIRST_WEIGHTS = np.repeat(np.array([[0.8, 0.2], *[[0.3, 0.7]] * TABLES], np.float32), GATES // 2, axis=1)
+#: Text that a learning task should see at least: each starts with empty tables.
+TASK_BYTES = 1 << 25
 BLOCK = 1 << 16
-SLICE_BYTES = 1 << 14
 COUNTED_WORDS = 300_000
-PRIOR = 0.4
-KNOTS = 33
-NEWTON_STEPS = 2
-#: Counts are kept in a byte: exactly up to 63, then in steps of an eighth.
-LEVELS = np.concatenate([np.arange(64), 64 * 1.125 ** np.arange(192)])
+WEIGHTS = -1
+
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_PLACES = np.random.default_rng(1).integers(1, 1 << 63, 64, np.uint64) | np.uint64(1)
+_LOGS = np.log(np.arange(4096) + PRIOR).astype(np.float32)
+_LEVELS = np.digitize(np.arange(STEPS[-1] + 1), STEPS)
+_SIGNS = np.array([-1, 1], np.float32)
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -48,135 +59,171 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def joined(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' words with single spaces and an end each, and where each text ends."""
-    plain = [b" ".join((t or b"").lower().split()) + END for t in texts]
-    return np.frombuffer(b"".join(plain), np.uint8), np.cumsum([len(t) for t in plain])
-
-
-def contexts(data: np.ndarray, chosen: range):
-    """What the chosen predictors look at before every byte, slice by slice, as (offset, bytes,
-    hashes by predictor). Nothing reaches back into an earlier text."""
-    word, length, last = np.zeros(1, np.uint64), 0, np.zeros(1, np.uint64)  # the unfinished word and the one before it
-    for at in range(0, len(data), SLICE_BYTES):
-        part = data[at:at + SLICE_BYTES]
-        n, out = len(part), []
-        code, inside = np.zeros(n, np.uint64), np.ones(n, bool)
-        for k in range(1, max(ORDERS) + 1 if chosen[0] < len(ORDERS) else 0):
-            before = data[np.maximum(np.arange(at - k, at - k + n), 0)]
-            inside &= (before != END[0]) & (np.arange(at - k, at - k + n) >= 0)
-            code = code * np.uint64(257) + np.where(inside, before, 0)
-            if k in ORDERS and ORDERS.index(k) in chosen:
-                out.append(mix(code + np.uint64(k << 56)))
-        if chosen[-1] >= len(ORDERS):
-            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(VALUES[part] * UP[:n], dtype=np.uint64)])
-            closes = (part == 32) | (part == END[0])
-            ends = np.flatnonzero(closes)
-            start, own = np.concatenate([[0], ends + 1]), np.cumsum(closes) - closes
-            so_far = (total[:n] - total[start[own]]) * DOWN[start[own]]
-            carried = int(ends[0]) + 1 if len(ends) else n
-            shift = np.uint64(pow(BASE, length, 1 << 64))
-            so_far[:carried] = word + total[:carried] * shift
-            previous = np.concatenate([last, np.where(part[ends] == END[0], np.uint64(0), mix(so_far[ends] + np.uint64(1)))])
-            if len(ends):
-                word, length, last = (total[n:] - total[start[-1:]]) * DOWN[start[-1:]], n - int(start[-1]), previous[-1:]
-            else:
-                word, length = word + total[n:] * shift, length + n
-            out += [mix(so_far + seed) for k, seed in ((len(ORDERS), np.uint64(7)), (len(ORDERS) + 1, previous[own])) if k in chosen]
-        yield at, part, out
-
-
-def spell(data: np.ndarray, slot_bits: list[int], chosen: range = range(PREDICTORS)):
-    """Every bit of ``data`` with the slots that the chosen predictors keep for it.
-
-    Yields (offset, slots by predictor, bit, bit number). Half a byte's slots lie side by side.
+def balanced_code(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A binary code in which heavy symbols are short: their sorted list is halved by weight until
+    single ones are left.
+
+    Returns each symbol's length; for all symbols one after the other, the halvings that lead to it
+    and its side in each; and by halving the log-odds of the second side.
     """
-    for at, part, found in contexts(data, chosen):
-        for half in range(2):
-            if half:
-                found = [mix(c + (part >> 4) + np.uint64(1)) for c in found]
-            groups = [((c >> np.uint64(68 - slot_bits[k])) << np.uint64(4)).astype(np.int64) for k, c in zip(chosen, found)]
-            node = np.ones(len(part), np.int64)
-            for number in range(4 * half, 4 * half + 4):
-                bit = (part >> (7 - number)) & 1
-                yield at, [g + node for g in groups], bit, number
-                node = node * 2 + bit
+    order = np.argsort(-weights, kind="stable")
+    total = np.concatenate([[0.0], np.cumsum(weights[order])])
+    start, end = np.zeros(1, np.int64), np.array([len(weights)])
+    found, odds = [], []
+    while True:
+        start, end = start[end - start > 1], end[end - start > 1]
+        if not len(start):
+            break
+        middle = np.clip(np.searchsorted(total, (total[start] + total[end]) / 2), start + 1, end - 1)
+        sizes = end - start
+        member = np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
+        number = sum(map(len, odds)) + np.arange(len(start))
+        found.append((order[member], np.repeat(number, sizes), member >= np.repeat(middle, sizes)))
+        odds.append(np.log((total[end] - total[middle]) / (total[middle] - total[start])))
+        start, end = np.stack([start, middle], axis=1).ravel(), np.stack([middle, end], axis=1).ravel()
+    symbol, node, side = (np.concatenate(x) for x in zip(*found))
+    path = np.argsort(symbol, kind="stable")
+    return np.bincount(symbol, minlength=len(weights)), node[path], side[path], np.concatenate(odds)
+
+
+class WordCode:
+    """Turns words into symbols and symbols into decisions. Symbol 0 announces a spelled word."""
+
+    def __init__(self, words: list[bytes], counts: np.ndarray, spelled: int) -> None:
+        self.symbols = {word: i for i, word in enumerate(words, 1)}
+        letters = np.bincount(np.frombuffer(b" ".join(words) + b" ", np.uint8), minlength=256) + 1.0
+        own = balanced_code(np.concatenate([[spelled + 1.0], np.maximum(counts, 1.0), [1.0]]))  # the last is never used
+        spell = balanced_code(letters)
+        self.first_letter = len(words) + 2
+        self.ending = np.array([0, *[int.from_bytes(w[-2:]) for w in words]], np.uint64)
+        self.size = np.concatenate([own[0], spell[0]])
+        self.start = np.cumsum(self.size) - self.size
+        node = np.concatenate([own[1], spell[1] + len(own[3])])
+        self.node, self.bit = node.astype(np.uint64) * _ODD, np.concatenate([own[2], spell[2]]).astype(np.uint8)
+        self.odds = np.concatenate([own[3], spell[3]]).astype(np.float32)[node]
+
+    def read(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All texts' symbols, their contexts by table, which of them are letters, and their text."""
+        sizes = np.array([len(t) for t in texts])
+        words = [w for t in texts for w in t]
+        known = np.fromiter(map(self.symbols.get, words, repeat(0)), np.int64, len(words))
+        spelled = np.flatnonzero(known == 0)
+        letters = np.frombuffer(b"".join([words[i] + b" " for i in spelled]), np.uint8).astype(np.uint64)
+        ends = np.flatnonzero(letters == SPACE)
+        lengths = np.diff(ends, prepend=-1)
+        begin = np.repeat(ends + 1 - lengths, lengths)
+        place = np.arange(len(letters)) - begin
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((letters + np.uint64(1)) * _PLACES[place & 63], dtype=np.uint64)])
+        so_far = sums[:-1] - sums[begin]
+
+        word = mix(known.astype(np.uint64))
+        word[spelled] = mix(so_far[ends] + np.uint64(3))
+        first = np.cumsum(sizes) - sizes
+        last = np.concatenate([np.zeros(1, np.uint64), word[:-1]])
+        last[first] = 0
+        ending = self.ending.take(known)
+        ending[spelled] = letters[ends - 1] + np.where(lengths > 2, letters[ends - 2], 0).astype(np.uint64) * np.uint64(256)
+        ending = np.concatenate([np.zeros(1, np.uint64), ending[:-1]])
+        ending[first] = 0
+
+        count = np.ones(len(words), np.int64)
+        count[spelled] += lengths
+        opens = np.cumsum(count) - count
+        spell = np.ones(count.sum(), bool)
+        spell[opens] = False
+        symbol, context = np.empty(len(spell), np.int64), np.empty((TABLES, len(spell)), np.uint64)
+        symbol[opens], symbol[spell] = known, letters.astype(np.int64) + self.first_letter
+        context[0, opens], context[1, opens] = last, mix(ending + np.uint64(1 << 33))
+        three = sum(np.where(place > k, np.roll(letters, k + 1), 0).astype(np.uint64) << np.uint64(8 * k) for k in range(3))
+        context[0, spell], context[1, spell] = mix(so_far + np.uint64(7)), mix(three + np.uint64(1 << 32))
+        return symbol, context, spell, np.repeat(np.repeat(np.arange(len(texts)), sizes), count)
+
+    def stretches(self, texts: list[list[bytes]]):
+        """The decisions of all texts, a stretch of each text at a time: their text, slots by table,
+        gate before counts are known, frequency vote and bit."""
+        symbol, context, spell, text = self.read(texts)
+        stretch = (np.arange(len(symbol)) - np.searchsorted(text, np.arange(len(texts)))[text]) // STRETCH
+        order = np.argsort(stretch, kind="stable")
+        size, start = self.size.take(symbol), self.start.take(symbol)
+        for own in np.split(order, np.cumsum(np.bincount(stretch))[:-1]):
+            n = size.take(own)
+            path = np.arange(n.sum()) + np.repeat(start.take(own) - np.cumsum(n) + n, n)
+            own = np.repeat(own, n)
+            slots, node = [], self.node.take(path)
+            for table in context:
+                slot = table.take(own)
+                slot += node
+                slot *= _ODD
+                slot >>= np.uint64(64 - SLOT_BITS)
+                slots.append(slot.view(np.int64))
+            yield text.take(own), slots, spell.take(own) * (GATES // 2), self.odds.take(path), self.bit.take(path)
+
+
+def mixed(votes: list[np.ndarray], weights: list[np.ndarray], bit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How likely the mixer thought the wrong bit, and by how much it should have said more."""
+    total = votes[0] * weights[0]
+    for vote, weight in zip(votes[1:], weights[1:]):
+        total += vote * weight
+    sign = _SIGNS.take(bit)
+    wrong = 1 / (1 + np.exp(np.clip(total * sign, -12, 12)))
+    return wrong, wrong * sign
+
+
+class Learner:
+    """Counts and weights as one task learns them from its texts."""
+
+    def __init__(self, code: WordCode) -> None:
+        self.code = code
+        self.counts = np.zeros((TABLES, 2 << SLOT_BITS), np.uint32)  # zeros and ones of every slot
+        self.weights = FIRST_WEIGHTS.copy()
+        self.squares, self.met = np.full((TABLES + 1, GATES), 1e-3), np.zeros(GATES)
+
+    def learn(self, texts: list[list[bytes]]) -> None:
+        for _, slots, gate, odds, bit in self.code.stretches(texts):
+            votes = [odds]
+            for k, slot in enumerate(slots):
+                seen = self.counts[k].view(np.uint64).take(slot)
+                zeros, ones = (seen & np.uint64(0xFFFFFFFF)).view(np.int64), (seen >> np.uint64(32)).view(np.int64)
+                votes.append(_LOGS.take(ones, mode="clip") - _LOGS.take(zeros, mode="clip"))
+                gate += _LEVELS.take(zeros + ones, mode="clip") * (len(STEPS) + 1) ** k
+            _, more = mixed(votes, [w.take(gate) for w in self.weights], bit)
+            for k, vote in enumerate(votes):
+                slope = np.bincount(gate, more * vote, GATES)
+                self.squares[k] += slope * slope
+                self.weights[k] += (LEARNING_RATE * slope / np.sqrt(self.squares[k])).astype(np.float32)
+            self.met += np.bincount(gate, minlength=GATES)
+            for counts, slot in zip(self.counts, slots):
+                np.add.at(counts, slot * 2 + bit, np.uint32(1))
+
+
+def log_odds(counts: np.ndarray) -> np.ndarray:
+    """The votes of slots with these zeros and ones; the last three bits tell how often they were met."""
+    votes = (np.log(counts[:, 1] + PRIOR) - np.log(counts[:, 0] + PRIOR)).astype(np.float32)
+    return (votes.view(np.uint32) & ~np.uint32(7)) | _LEVELS.take(counts.sum(axis=1), mode="clip").astype(np.uint32)
 
 
-def _votes() -> np.ndarray:
-    """Log-odds by both counts: as they are, without one zero, and without one one."""
-    less = np.maximum(LEVELS - 1, 0)
-    return np.stack([np.log((ones + PRIOR)[:, None] / (zeros + PRIOR)).ravel().astype(np.float32)
-                     for zeros, ones in ((LEVELS, LEVELS), (less, LEVELS), (LEVELS, less))])
+class Mixer:
+    """The learnt model. Scores texts, each by itself."""
 
+    def __init__(self, code: WordCode, votes: np.ndarray, weights: np.ndarray) -> None:
+        self.code, self.votes, self.weights = code, votes, weights
 
-class Mixer:
-    """Combines the predictors' log-odds; weights are chosen by bit number and by how
-    often the word so far was met, alone and after the word before it."""
-
-    def __init__(self, counts: list[np.ndarray]) -> None:
-        self.counts = counts  # by predictor and slot: levels of ones and zeros in one number
-        self.slot_bits = [len(c).bit_length() - 1 for c in counts]
-        self.votes = _votes()
-        total = (LEVELS[:, None] + LEVELS).ravel()
-        self.word_gates, self.pair_gates = (np.stack([np.digitize(total - less, steps) for less in (0, 1)]) * size for steps, size in (
-            (WORD_STEPS, 8 * (len(PAIR_STEPS) + 1)), (PAIR_STEPS, 8)))
-        self.weights = np.full((GATES, PREDICTORS), 0.3, np.float32)
-        self.knots = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, KNOTS))), (GATES, 1))
-
-    def _mix(self, slots: list[np.ndarray], number: int, without: np.ndarray | None = None):
-        """Votes, gates, the mixed chance of a one and its knot; ``without`` takes a bit's own count out."""
-        table, own = self.votes[0], 0
-        if without is not None:
-            table, own = self.votes.ravel(), (without.astype(np.int64) + 1) * self.votes.shape[1]
-        votes = np.empty((PREDICTORS, len(slots[0])), np.float32)
-        gate, total = np.full(len(slots[0]), number), np.zeros(len(slots[0]), np.float32)
-        for k, vote in enumerate(votes):
-            seen = self.counts[k].take(slots[k])
-            table.take(own + seen, out=vote, mode="clip")
-            if k >= len(ORDERS):
-                gate += (self.word_gates if k == len(ORDERS) else self.pair_gates)[int(without is not None)].take(seen)
-        for vote, weights in zip(votes, self.weights.T):
-            total += vote * weights.take(gate)
-        total = np.clip(total, -7.99, 7.99)
-        return votes, gate, 1 / (1 + np.exp(-total)), ((total + 8) * ((KNOTS - 1) / 16) + 0.5).astype(np.int64)
-
-    def slopes(self, data: np.ndarray) -> np.ndarray:
-        """By gate, the slope and curvature of the log-likelihood; each bit is predicted without itself."""
-        out = np.zeros((GATES, PREDICTORS, PREDICTORS + 1))
-        for _, slots, bit, number in spell(data, self.slot_bits):
-            votes, gate, chance, _ = self._mix(slots, number, bit)
-            order = np.argsort(gate.astype(np.uint8), kind="stable")
-            votes, chance, bit = votes.take(order, axis=1), chance.take(order), bit.take(order)
-            ends = np.cumsum(np.bincount(gate, minlength=GATES))
-            for g in np.unique(gate):
-                own = slice(ends[g - 1] if g else 0, ends[g])
-                v, p = votes[:, own], chance[own]
-                out[g, :, 0] += v @ (bit[own] - p)
-                out[g, :, 1:] += (v * (p * (1 - p))) @ v.T
-        return out
-
-    def outcomes(self, data: np.ndarray) -> np.ndarray:
-        """By gate and knot, how often a zero and a one came."""
-        out = np.zeros(GATES * KNOTS * 2)
-        for _, slots, bit, number in spell(data, self.slot_bits):
-            _, gate, _, knot = self._mix(slots, number, bit)
-            out += np.bincount((gate * KNOTS + knot) * 2 + bit, minlength=len(out))
-        return out.reshape(GATES, KNOTS, 2)
-
-    def score(self, texts: list[bytes | None]) -> np.ndarray:
+    def score(self, texts: list[list[bytes]]) -> np.ndarray:
         """log10 of each text's probability."""
-        data, ends = joined(texts)
         total = np.zeros(len(texts))
-        for at, slots, bit, number in spell(data, self.slot_bits):
-            _, gate, chance, knot = self._mix(slots, number)
-            chance = np.clip((chance + self.knots.take(gate * KNOTS + knot)) / 2, 1e-6, 1 - 1e-6)
-            chance = np.where(bit == 1, chance, 1 - chance)
-            whole = chance if number == 0 else whole * chance
-            if number == 7:
-                own = np.searchsorted(ends, np.arange(at, at + len(bit)), "right")
-                total += np.bincount(own, np.log10(whole), len(texts))
-        return total
+        own = np.zeros((TABLES + 1, len(texts)), np.float32)
+        for text, slots, gate, odds, bit in self.code.stretches(texts):
+            votes = [odds]
+            for k, slot in enumerate(slots):
+                seen = self.votes[k].take(slot)
+                gate += (seen & np.uint32(7)) * np.uint32((len(STEPS) + 1) ** k)
+                votes.append(seen.view(np.float32))
+            wrong, more = mixed(votes, [w.take(gate) + o.take(text) for w, o in zip(self.weights, own)], bit)
+            total += np.bincount(text, np.log1p(-wrong), len(texts))
+            size = np.maximum(np.bincount(text, minlength=len(texts)), 1)
+            for k, vote in enumerate(votes):
+                own[k] += OWN_RATE * np.bincount(text, more * vote, len(texts)) / size
+        return total / np.log(10)
 
 
 def count_words(docs: DataFrame, learn: str, text: str) -> DataFrame:
@@ -203,123 +250,100 @@ def _counted(counts: list[Counter]):
                                           pa.array(list(own.values()), pa.int64())], ["word", "learn", "n"])
 
 
-def count_contexts(texts: DataFrame, size: int, slot_bits: list[int]) -> list[np.ndarray]:
-    """How often each predictor's contexts were followed by a zero and by a one, as levels.
+def _block(block: int, values: np.ndarray, codec: str | None = None) -> pa.RecordBatch:
+    data = pa.compress(values.tobytes(), codec, asbytes=True) if codec else values.tobytes()
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([data], pa.binary())], ["block", "data"])
 
-    ``texts`` has one binary column of ``size`` bytes in all. Predictors are counted one after the
-    other, so that a task holds the table of one only.
-    """
-    schema, out = "block int, counts binary", [np.zeros(1 << b, np.uint16) for b in slot_bits]
-    for k in range(PREDICTORS):
-        # A task that fills a table should read about as much text.
-        tasks = max(1, round(size / (2 << slot_bits[k])))
-
-        def run(batches, k=k):
-            counts = np.zeros(2 << slot_bits[k], np.uint32)
-            for batch in batches:
-                for _, (slots,), bit, _ in spell(joined(batch.column(0).to_pylist())[0], slot_bits, range(k, k + 1)):
-                    np.add.at(counts, slots * 2 + bit, np.uint32(1))
-            for block, own in enumerate(counts.reshape(-1, BLOCK)):
-                if own.any():
-                    yield _block(block, own, "zstd")
-
-        def add(batches):
-            total: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    total[block] = total.get(block, 0) + np.frombuffer(pa.decompress(counts, 4 * BLOCK, "zstd"), np.uint32).astype(np.uint64)
-            for block, counts in total.items():
-                level = (np.searchsorted(LEVELS, counts, "right") - 1).reshape(-1, 2).astype(np.uint16)
-                yield _block(block, level[:, 1] * np.uint16(256) + level[:, 0])
-
-        for row in texts.coalesce(tasks).mapInArrow(run, schema).repartition("block").mapInArrow(add, schema).toLocalIterator():
-            out[k][row.block * (BLOCK // 2):(row.block + 1) * (BLOCK // 2)] = np.frombuffer(row.counts, np.uint16)
-    return out
-
-
-def _block(block: int, counts: np.ndarray, codec: str | None = None) -> pa.RecordBatch:
-    data = pa.compress(counts.tobytes(), codec, asbytes=True) if codec else counts.tobytes()
-    return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([data], pa.binary())], ["block", "counts"])
-
-
-def _sum_over(texts: DataFrame, mixer: Mixer, measure: str) -> np.ndarray:
-    """The sum of one of the mixer's measures over all texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(mixer)
 
-    def run(batches):
-        total = 0
-        for batch in batches:
-            total = total + getattr(shared.value, measure)(joined(batch.column(0).to_pylist())[0])
-        if not np.isscalar(total):
-            yield _block(0, total)
+def train(texts: DataFrame, code: WordCode) -> Mixer:
+    """Learn a mixer from all ``texts`` (one binary column), with a task for each core if there is enough text."""
+    shared = texts.sparkSession.sparkContext.broadcast(code)
+    schema, blocks = "block int, data binary", (2 << SLOT_BITS) // BLOCK
 
-    total = getattr(mixer, measure)(np.zeros(0, np.uint8))
-    for row in texts.mapInArrow(run, "block int, counts binary").toLocalIterator():
-        total += np.frombuffer(row.counts).reshape(total.shape)
-    shared.destroy()
-    return total
-
-
-def train(docs: DataFrame, learn: str, text: str, distinct: int) -> Mixer:
-    """Learn predictors, mixer and correction, each from all training texts."""
-    texts = docs.where(F.col(learn)).select(F.col(text).cast("binary").alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slot_bits = [max(LEAST_SLOT_BITS, distinct.bit_length() + more) for more in WORD_SLOT_BITS]
-    mixer = Mixer(count_contexts(texts, size, slot_bits))
-    for _ in range(NEWTON_STEPS):
-        found = _sum_over(texts, mixer, "slopes")
-        # The added curvature keeps the weights of rare gates near their start.
-        steps = np.linalg.solve(found[..., 1:] + 10 * np.eye(PREDICTORS), found[..., :1])[..., 0]
-        mixer.weights = (mixer.weights + steps).astype(np.float32)
-    seen = _sum_over(texts, mixer, "outcomes")
-    mixer.knots = (seen[..., 1] + 4 * mixer.knots) / (seen.sum(axis=2) + 4)
-    return mixer
+    def learn(batches):
+        own = Learner(shared.value)
+        for batch in batches:
+            plain = batch.column(0).to_pylist()
+            for at in range(0, len(plain), TEXTS):
+                own.learn([tokens(t) for t in plain[at:at + TEXTS]])
+        for number, counts in enumerate(own.counts.reshape(-1, BLOCK)):
+            if counts.any():
+                yield _block(number, counts, "zstd")
+        yield _block(WEIGHTS, np.vstack([own.weights * own.met, own.met]))
+
+    def add(batches):
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                more = np.frombuffer(data) if number == WEIGHTS else np.frombuffer(pa.decompress(data, 4 * BLOCK, "zstd"), np.uint32).astype(np.int64)
+                total[number] = total.get(number, 0) + more
+        for number, own in total.items():
+            yield _block(number, own if number == WEIGHTS else log_odds(own.reshape(-1, 2)))
+
+    votes = np.tile(log_odds(np.zeros((1, 2), np.int64)), (TABLES * blocks, BLOCK // 2))
+    weights = FIRST_WEIGHTS.copy()
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    tasks = min(texts.sparkSession.sparkContext.defaultParallelism, 1 + size // TASK_BYTES)
+    found = texts.coalesce(tasks).mapInArrow(learn, schema)
+    for row in found.repartition("block").mapInArrow(add, schema).toLocalIterator():
+        if row.block == WEIGHTS:
+            *sums, met = np.frombuffer(row.data).reshape(-1, GATES)
+            weights = np.where(met > 0, sums / np.maximum(met, 1), weights).astype(np.float32)
+        else:
+            votes[row.block] = np.frombuffer(row.data, np.uint32)
+    return Mixer(code, votes.reshape(TABLES, -1), weights)
 
 
 def score_texts(docs: DataFrame, learn: str, keep: list[str] | None = None, text: str = "text",
-                head_words: int = 1 << 19) -> DataFrame:
+                coded_words: int = CODED_WORDS) -> DataFrame:
     """Score every whole text, learning from those where the column ``learn`` is true.
 
     Returns the struct ``row`` (the columns in ``keep``, all by default), ``n_tokens``,
     ``n_known``, ``train_tokens``, ``base_score`` (by smoothed word frequencies), ``score`` (by the
     model; both log10 probabilities) and ``bits_per_byte``. A null text is empty: it has the end
-    token only.
+    token only. Repeated rows are scored, and learnt from, as often as they occur.
 
-    A word that makes up at least one in ``head_words`` of all tokens is looked up where it is
-    met; there can't be more such words than that. The others are joined, and none of them is
-    frequent enough to burden one task.
+    The ``coded_words`` most frequent words are looked up where they are met. The others are
+    spelled by the model and joined for their frequency; none of them can burden one task.
     """
     keep = docs.columns if keep is None else keep
     vocabulary = materialize(count_words(docs, learn, text), "vocabulary")
     seen = F.col("learned") > 0
     total, distinct = vocabulary.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(seen)).first()
     base = F.log10((F.col("learned") + 0.5) / (total + 0.5 * (distinct + 1)))
-    scored = vocabulary.select("word", "n", seen.cast("long").alias("known"), base.alias("base"))
-    mixer = docs.sparkSession.sparkContext.broadcast(train(docs, learn, text, distinct))
-    everything = scored.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = F.col("n") * head_words >= everything
-    parts = scored.columns[2:]
-    head = scored.where(frequent).toArrow()
+    scored = vocabulary.select("word", "n", "learned", seen.cast("long").alias("known"), base.alias("base"))
+    parts = ["known", "base"]
+    head = scored.orderBy(F.col("n").desc()).limit(coded_words + 1).toArrow()
+    # Words as frequent as the first one beyond the limit are left to the join, all of them.
+    least = head["n"].to_numpy().min() + 1 if len(head) > coded_words else 0
+    head = head.filter(pa.array(head["n"].to_numpy() >= least))
     places = {w: i for i, w in enumerate(head["word"].to_pylist())}
-    values = np.column_stack([head[c].to_numpy() for c in parts])
-    shared = docs.sparkSession.sparkContext.broadcast((places, np.vstack([values, np.zeros(len(parts))])))
+    values = np.vstack([np.column_stack([head[c].to_numpy() for c in parts]), np.zeros(len(parts))])
+
+    # A word met once in training is spelled: that is how the model learns to expect new ones.
+    # Among new texts' words, those met once are about as many as those met twice were here.
+    learned = head["learned"].to_numpy()
+    own = np.flatnonzero(learned > 1)
+    words = head["word"].take(pa.array(own)).to_pylist()
+    code = WordCode(words, learned[own], total - int(learned[own].sum()) + 2 * int((learned == 2).sum()))
+    texts = docs.where(F.col(learn)).select(F.col(text).cast("binary").alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast((places, values, train(texts, code)))
 
     def look_up(texts: pa.Array, rows: pa.StructArray) -> list[pa.Array]:
-        places, values = shared.value
-        sums, sizes, ends, words, times = np.zeros((len(texts), len(parts))), [], [0], [], []
-        plain = texts.to_pylist()
-        for i, value in enumerate(plain):
-            own = tokens(value)
+        places, values, mixer = shared.value
+        sums, ends, words, times = np.zeros((len(texts), len(parts))), [0], [], []
+        split = [tokens(value) for value in texts.to_pylist()]
+        for i, own in enumerate(split):
             at = np.fromiter(map(places.get, own, repeat(-1)), np.int64, len(own))
             sums[i] = values[at].sum(axis=0)
-            sizes.append(len(own))
             rare = Counter([own[k] for k in np.flatnonzero(at < 0)])
             words += rare
             times += rare.values()
             ends.append(len(words))
         rest = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int64())], ["word", "times"])
-        return [pa.array(sizes, pa.int64()), pa.array(list(sums), pa.list_(pa.float64())),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest), pa.array(mixer.value.score(plain))]
+        return [pa.array([len(t) for t in split], pa.int64()), pa.array(list(sums), pa.list_(pa.float64())),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rest),
+                pa.array([s for at in range(0, len(split), TEXTS) for s in mixer.score(split[at:at + TEXTS])], pa.float64())]
 
     marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"), F.col(text).alias("text"),
                          F.monotonically_increasing_id().alias("key"),
@@ -327,7 +351,7 @@ def score_texts(docs: DataFrame, learn: str, keep: list[str] | None = None, text
     found = materialize(map_texts(marked, look_up, "n_tokens long, sums array<double>, rest array<struct<word: binary, times: long>>, score double",
                                   ["doc", "key", "bytes"]), "text-scores")
     rest = found.select("row.key", F.explode("rest").alias("w")).select("key", "w.word", "w.times")
-    rest = rest.join(scored.where(~frequent).drop("n"), "word").groupBy("key").agg(
+    rest = rest.join(scored.where(F.col("n") < int(least)).drop("n", "learned"), "word").groupBy("key").agg(
         *[F.sum(F.col("times") * F.col(c)).alias(c) for c in parts])
     rows = found.select("row", F.col("row.key").alias("key"), "n_tokens", "sums", "score").join(rest, "key", "left")
     rows = rows.select("row", "n_tokens", "score", *[(F.col("sums")[i] + F.coalesce(c, F.lit(0.0))).alias(c) for i, c in enumerate(parts)])
