@@ -90,6 +90,7 @@ class WordCode:
     """Turns words into symbols and symbols into decisions. Symbol 0 announces a spelled word."""
 
     def __init__(self, words: list[bytes], counts: np.ndarray, spelled: int) -> None:
+        self.made_from = (words, counts, spelled)
         self.symbols = {word: i for i, word in enumerate(words, 1)}
         letters = np.bincount(np.frombuffer(b" ".join(words) + b" ", np.uint8), minlength=256) + 1.0
         own = balanced_code(np.concatenate([[spelled + 1.0], np.maximum(counts, 1.0), [1.0]]))  # the last is never used
@@ -102,6 +103,10 @@ class WordCode:
         self.node, self.bit = node.astype(np.uint64) * _ODD, np.concatenate([own[2], spell[2]]).astype(np.uint8)
         self.odds = np.concatenate([own[3], spell[3]]).astype(np.float32)[node]
 
+    def __reduce__(self):
+        # Workers build the code anew: its tables take thirty times the room of the words.
+        return WordCode, self.made_from
+
     def read(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All texts' symbols, their contexts by table, which of them are letters, and their text."""
         sizes = np.array([len(t) for t in texts])
@@ -291,6 +296,7 @@ def train(texts: DataFrame, code: WordCode) -> Mixer:
             weights = np.where(met > 0, sums / np.maximum(met, 1), weights).astype(np.float32)
         else:
             votes[row.block] = np.frombuffer(row.data, np.uint32)
+    shared.destroy()
     return Mixer(code, votes.reshape(TABLES, -1), weights)
 
 
@@ -327,7 +333,8 @@ def score_texts(docs: DataFrame, learn: str, keep: list[str] | None = None, text
     words = head["word"].take(pa.array(own)).to_pylist()
     code = WordCode(words, learned[own], total - int(learned[own].sum()) + 2 * int((learned == 2).sum()))
     texts = docs.where(F.col(learn)).select(F.col(text).cast("binary").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast((places, values, train(texts, code)))
+    mixer = train(texts, code)
+    shared = docs.sparkSession.sparkContext.broadcast((places, values, mixer))
 
     def look_up(texts: pa.Array, rows: pa.StructArray) -> list[pa.Array]:
         places, values, mixer = shared.value
