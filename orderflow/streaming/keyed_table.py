@@ -12,20 +12,30 @@ snapshot and apply only later batches, so read cost stays bounded on a long-runn
 ``replace`` writes a snapshot from a rebuilt DataFrame, which atomically supersedes every
 earlier batch (a backfill). Snapshots have numbers of their own and name the last batch they
 cover, ``snapshot=<number>_through=<batch>``: the stream's next batch always counts.
+
+``repair`` adds what the stream can't see, such as rows it dropped as late. An overwritten total would
+be lost when the stream next writes that key, so corrections are kept apart, as differences that
+readers add to whatever the stream's total is by then. A replacement voids earlier corrections.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from orderflow.functions.casts import money_decimal
+from orderflow.operators.joins import null_safe_condition
 from orderflow.sources import fs
 from orderflow.streaming.batches import BATCH
 
 SNAPSHOT = re.compile(r"snapshot=(\d+)_through=(-?\d+)")
+CORRECTION = re.compile(r"correction=(\d+)")
+VOID = re.compile(r"corrections_void_through=(\d+)")
 #: What a snapshot covers that was written before any batch.
 NO_BATCH = -1
 
@@ -87,13 +97,76 @@ class KeyedTable:
 
     def replace(self, df: DataFrame, through: int | None = None) -> None:
         """Make ``df`` the whole table as of batch ``through``, by default the newest; later
-        batches still apply."""
+        batches still apply, earlier corrections don't."""
+        self._fold(df, through)
+        done = self._corrections()
+        if done:
+            fs.mkdirs(self.spark, f"{self.path}/corrections_void_through={done[-1]}")
+
+    def _fold(self, df: DataFrame, through: int | None = None) -> None:
         number = max((n for _, n, _ in self._snapshots()), default=-1) + 1
         through = self.last_batch() if through is None else through
         df.write.parquet(f"{self.path}/snapshot={number}_through={through}")
 
+    def _corrections(self) -> list[int]:
+        """Numbers of the corrections in force."""
+        names = fs.list_names(self.spark, self.path, dirs_only=True)
+        void = max((int(m[1]) for n in names if (m := VOID.fullmatch(n))), default=-1)
+        return sorted(i for n in names if (m := CORRECTION.fullmatch(n)) and (i := int(m[1])) > void)
+
+    def repair(self, truth: DataFrame, count: str, totals: list[str]) -> DataFrame:
+        """Correct the keys whose ``count`` differs from the one in ``truth``.
+
+        ``truth`` has the table's columns and the full totals of every key. Returns the repaired keys:
+        their columns as in ``truth``, with ``old_count`` and ``old_<total>`` as read before. Other keys
+        stay as they are, and a second repair finds nothing to do.
+        """
+        now = self.read()
+        if now is None:
+            now = truth.limit(0)
+        old = now.select(*self.keys, F.col(count).alias("old_count"), *[F.col(c).alias(f"old_{c}") for c in totals])
+        found = truth.join(old, null_safe_condition(truth, old, self.keys), "left").select(
+            *[truth[c] for c in truth.columns], F.coalesce("old_count", F.lit(0)).cast("long").alias("old_count"), *[f"old_{c}" for c in totals])
+        number = max((int(m[1]) for n in fs.list_names(self.spark, self.path) if (m := CORRECTION.fullmatch(n))), default=-1) + 1
+        staged = f"{self.path}/_staging/correction-{uuid.uuid4().hex}"
+        found.where(F.col(count) != F.col("old_count")).write.parquet(staged)
+        found = self.spark.read.schema(found.schema).parquet(staged)
+        if found.isEmpty():
+            return found
+        fs.publish(self.spark, staged, f"{self.path}/correction={number}")
+        return self.spark.read.schema(found.schema).parquet(f"{self.path}/correction={number}")
+
+    def _correct(self, state: DataFrame) -> DataFrame:
+        """Add the differences of all corrections in force."""
+        numbers = self._corrections()
+        if not numbers:
+            return state
+        found = self.spark.read.parquet(*[f"{self.path}/correction={n}" for n in numbers])
+        totals = [c for c in state.columns if f"old_{c}" in found.columns]
+        count = next(c for c in state.columns if c not in (*self.keys, *totals) and state.schema[c].dataType == LongType())
+        zero = F.lit(0).cast("decimal(38,10)")
+        more = found.select(*self.keys, (F.col(count) - F.col("old_count")).alias(count), *[
+            F.when(F.col(c).isNotNull(), money_decimal(F.col(c)) - F.coalesce(money_decimal(F.col(f"old_{c}")), zero)).cast("decimal(38,10)").alias(c)
+            for c in totals], *[c for c in state.columns if c not in (*self.keys, count, *totals)])
+        both = state.withColumns({c: money_decimal(F.col(c)) for c in totals}).unionByName(more)
+        added = both.groupBy(*self.keys).agg(*[
+            F.sum(c).cast(state.schema[c].dataType).alias(c) if c in (count, *totals) else F.max(c).alias(c)
+            for c in state.columns if c not in self.keys])
+        return added.select(*state.columns)
+
     def read(self, upto_batch: int | None = None) -> DataFrame | None:
-        """The table's state (latest row per key, null keys matching), optionally as of a batch.
+        """The table's state (latest row per key, null keys matching) with its corrections, or the
+        stream's own totals as of a batch."""
+        state = self._totals(upto_batch)
+        return state if state is None or upto_batch is not None else self._correct(state)
+
+    def read_state(self, through: int) -> DataFrame | None:
+        """The stream's totals as of batch ``through`` with all corrections made so far."""
+        state = self._totals(through)
+        return None if state is None else self._correct(state)
+
+    def _totals(self, upto_batch: int | None = None) -> DataFrame | None:
+        """The latest row that the stream wrote for each key.
 
         Only the newest committed snapshot and the batch folders after it are read (and
         probed for their commit marker), so read cost follows the batches since the last
@@ -125,4 +198,4 @@ class KeyedTable:
         """
         last = self.last_batch()
         if last > max(self.snapshots(), default=NO_BATCH):
-            self.replace(self.read(), last)
+            self._fold(self._totals(), last)
