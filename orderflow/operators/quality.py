@@ -7,7 +7,7 @@ quarantine, or drop them, and can be counted per rule.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -70,17 +70,19 @@ def expect_or_drop(df: DataFrame, rules: RuleSet) -> DataFrame:
     return df.where(reduce(lambda a, b: a & b, [passes(r) for r in rules.values()]))
 
 
-def rule_metrics(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """One row per rule with ``failed_rows`` and ``passed_rows``, from one aggregation."""
+def rule_metrics(df: DataFrame, rules: RuleSet, by: Sequence[str] = ()) -> DataFrame:
+    """One row per rule (and group of the columns ``by``) with ``failed_rows`` and ``passed_rows``,
+    from one aggregation."""
     aggs = [F.count_if(~passes(r)).alias(f"f{i}") for i, r in enumerate(rules.values())]
-    totals = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    totals = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), *aggs)
     per_rule = F.explode(
         F.array(*[
             F.struct(F.lit(name).alias("rule_name"), F.col(f"f{i}").alias("failed_rows"))
             for i, name in enumerate(rules)
         ])
     )
-    return totals.select(F.col("rows"), per_rule.alias("r")).select(
+    return totals.select(*by, F.col("rows"), per_rule.alias("r")).select(
+        *by,
         "r.rule_name",
         F.col("r.failed_rows").cast("bigint").alias("failed_rows"),
         (F.col("rows") - F.col("r.failed_rows")).cast("bigint").alias("passed_rows"),
