@@ -27,9 +27,13 @@ def is_json_object(line: Column) -> Column:
     """True when the line, trimmed, is one complete JSON object.
 
     In brackets, the line is an array of one element only if nothing follows the object; a
-    parser that reads the line itself stops behind the first value.
+    parser that reads the line itself stops behind the first value. A line with a bracket of its own
+    could close that array early: then a further element behind the line doesn't count.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    def elements(end: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), line, F.lit(end)))
+
+    alone = (elements("]") == 1) & (~F.contains(line, F.lit("]")) | (elements(",0]") == 2))
     return F.coalesce(line.rlike(r"\A\s*\{") & alone, F.lit(False))
 
 

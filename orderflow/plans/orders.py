@@ -16,6 +16,7 @@ from orderflow.functions.json_lines import is_blank, parse_object, strip_trailin
 from orderflow.operators.dedupe import keep_first
 from orderflow.operators.quality import RuleSet, definitely_invalid, split_valid, validate
 from orderflow.sources.feed import landed_lines, read_table, spread
+from orderflow.streaming.control import distinguish_case
 
 # The eleven fields of an order event, in their documented order.
 ORDER_FIELDS = [
@@ -158,6 +159,7 @@ class OrderLayers:
 
     def __init__(self, spark: SparkSession, base_dir: str, schema: StructType = ORDER_SCHEMA):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+        distinguish_case(spark)
         self.spark = spark
         self.base_dir = base_dir
         self.schema = schema

@@ -25,9 +25,9 @@ from orderflow.plans.orders import FIXED_SCHEMA, LINEAGE, parse_bronze
 from orderflow.sources import fs
 from orderflow.sources.schema_inference import infer_schema, merge_schemas
 from orderflow.sources.schema_store import SchemaStore
-from orderflow.streaming.batches import BATCH, append_batch, is_published
+from orderflow.streaming.batches import ANY_AGE, BATCH, append_batch, folder_of, is_published, read_batches
 from orderflow.streaming.control import (
-    ANY_AGE, AVAILABLE_NOW, bind_checkpoint, bound_file_listing, distinguish_case, with_trigger,
+    AVAILABLE_NOW, bind_checkpoint, bound_file_listing, distinguish_case, with_trigger,
 )
 
 # Columns that the table adds to the fields of a line.
@@ -121,7 +121,7 @@ class BronzeIngest:
 
     def start(self, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
         distinguish_case(self.spark)
-        fs.mkdirs(self.spark, self.table)
+        fs.mkdirs(self.spark, folder_of(self.spark, self.table))
         fs.mkdirs(self.spark, self.landing)
         bind_checkpoint(self.spark, self.checkpoint, self.table)
         bound_file_listing(self.spark)
@@ -154,4 +154,4 @@ def read_bronze_stream(spark: SparkSession, table: str, schema: StructType) -> D
     """The bronze table's appended rows as a stream, each row once, with the batch that
     brought them and their file's landing time."""
     distinguish_case(spark)
-    return spark.readStream.schema(bronze_schema(schema)).option("maxFileAge", ANY_AGE).parquet(table)
+    return read_batches(spark, table, bronze_schema(schema))

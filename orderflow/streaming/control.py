@@ -12,10 +12,6 @@ from orderflow.sources import fs
 
 AVAILABLE_NOW = "available_now"
 
-# The file source skips files that are older than the newest by more than this. Restored,
-# copied and late files must be taken whatever their age, so it exceeds any.
-ANY_AGE = "10000000d"
-
 
 def with_trigger(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     """``available_now`` processes the backlog and stops; otherwise ``trigger`` is a

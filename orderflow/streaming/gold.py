@@ -18,8 +18,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from orderflow.functions.windows import flatten_window
 from orderflow.plans.orders import WATERMARK_DELAY, WINDOW, product_aggs, region_aggs, revenue_aggs
 from orderflow.sources import fs
-from orderflow.streaming.batches import BATCH
-from orderflow.streaming.control import ANY_AGE, AVAILABLE_NOW, bind_checkpoint, use_rocksdb_state, with_trigger
+from orderflow.streaming.batches import BATCH, folder_of, read_batches
+from orderflow.streaming.control import AVAILABLE_NOW, bind_checkpoint, use_rocksdb_state, with_trigger
 from orderflow.streaming.keyed_table import KeyedTable
 
 
@@ -27,7 +27,7 @@ def read_silver_stream(spark: SparkSession, silver: str, schema: StructType, col
     """The silver table's appended rows as a stream, narrowed to the columns an aggregate needs."""
     # The batch folders' column must be named from the start: an empty table doesn't show it yet.
     schema = StructType([*schema, StructField(BATCH, IntegerType())])
-    return spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).parquet(silver).select(*columns)
+    return read_batches(spark, silver, schema).select(*columns)
 
 
 def windowed_revenue(silver: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW) -> DataFrame:
@@ -85,7 +85,7 @@ class GoldAggregates:
         return KeyedTable(self.spark, self.tables[name], GOLD_TABLES[name])
 
     def start(self, trigger: str = AVAILABLE_NOW) -> list[StreamingQuery]:
-        fs.mkdirs(self.spark, self.silver)
+        fs.mkdirs(self.spark, folder_of(self.spark, self.silver))
         def s(cols: list[str]) -> DataFrame:
             return read_silver_stream(self.spark, self.silver, self.silver_schema, cols)
 

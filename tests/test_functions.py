@@ -1,5 +1,6 @@
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderflow.functions.casts import money_sum, parse_event_time, to_double, to_int_toward_zero
@@ -96,3 +97,13 @@ def test_numbers_keep_their_text_and_nothing_may_follow_an_object(spark):
     rows = df.select(parse_object(F.col("v"), "a string").alias("p"), is_json_object(F.col("v")).alias("whole")).orderBy("i").collect()
     assert [r.p and r.p.a for r in rows] == ["1.10", "1e3", "12345678901234567.89", "x: 1.10, ", "2", None, None, None]
     assert [r.whole for r in rows] == [True] * 5 + [False] * 3
+
+
+@pytest.mark.parametrize("body, whole", [
+    ('{"a":1}', True), (' {"a":[1,[2]]} ', True), ('{"a":"]"}', True), ('{"a":1}]', False), ('{"a":1}],[2', False),
+    ('{"a":1}],{"b":2}', False), ('{"a":1},2],[3', False), ('{"a":1},{"b":2}', False), ('[{"a":1}]', False), ('{"a":1', False),
+])
+def test_only_one_complete_object_counts(spark, body, whole):
+    from orderflow.functions.json_lines import is_json_object
+
+    assert spark.createDataFrame([(body,)], "body string").select(is_json_object(F.col("body"))).first()[0] is whole

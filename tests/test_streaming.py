@@ -276,3 +276,23 @@ def test_continuous_run_finishes_its_backlog(spark, scratch):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_layers_reach_their_tables_by_name(spark, scratch):
+    m = Medallion(spark, MedallionPaths(f"{scratch}/landing", scratch, "shop_for_test", {"silver": "orders"}))
+    start = datetime(2024, 1, 1, 12)
+    _write_file(m.paths.landing, "f0.json", [_order("a", 0), _order("b", 1, quantity=-1)], start)
+    m.run_available_now()
+    _write_file(m.paths.landing, "f1.json", [_order("c", 2, region="South", loyalty=7)], start + timedelta(minutes=1))
+    m.run_available_now()
+    m.run_available_now()
+
+    def counts():
+        return {name: spark.table(f"shop_for_test.{name}").count() for name in ("bronze", "orders", "quarantine", "orders_by_region", "top_products")}
+
+    assert counts() == {"bronze": 3, "orders": 2, "quarantine": 1, "orders_by_region": 2, "top_products": 1}
+    assert [r.loyalty for r in spark.table("shop_for_test.bronze").orderBy("order_id").collect()] == [None, None, 7]
+    board = m.dashboard()
+    board.refresh()
+    assert board.tiles().where("tile = 'quarantined_records'").first().records == 1
+    spark.sql("DROP DATABASE shop_for_test CASCADE")
