@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def keep_first(df: DataFrame, keys: list[str], order_by: list[str], copies: str | None = None) -> DataFrame:
@@ -22,3 +23,23 @@ def keep_first(df: DataFrame, keys: list[str], order_by: list[str], copies: str
     if copies:
         cols.append(F.col(copies))
     return out.select(*cols).select(*df.columns, *([copies] if copies else []))
+
+
+# Timestamps keep their microseconds.
+AS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def first_rows(stream: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Each key's first row over the whole stream, once: in the micro-batch that brings the key.
+
+    Within a micro-batch the row smallest by ``order`` is first; null keys are one group. For update
+    mode. All rows of a micro-batch carry its time, so a key is new if it has met only one time.
+    The state holds each key's first row, so a micro-batch costs what it brings, however many keys
+    are known. Rows are held as text: the state stays valid when the stream gains columns.
+    """
+    rest = StructType([f for f in stream.schema if f.name not in keys])
+    rows = stream.select(*keys, F.to_json(F.struct(*rest.names), AS_JSON).alias("_row"),
+                         F.struct(F.current_timestamp().alias("_taken"), *order).alias("_order"))
+    found = rows.groupBy(*keys).agg(F.min_by("_row", "_order").alias("_row"), F.min("_order._taken").alias("_since"), F.max("_order._taken").alias("_now"))
+    new = found.where(F.col("_since") == F.col("_now"))
+    return new.select(*keys, F.inline(F.array(F.from_json("_row", rest, AS_JSON)))).select(*stream.columns)
