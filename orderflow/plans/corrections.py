@@ -9,8 +9,9 @@ from orderflow.functions.json_lines import is_blank
 from orderflow.operators.quality import FAILED_RULES, split_valid, with_failed_rules
 from orderflow.plans.orders import ORDER_RULES, ORDER_SCHEMA, OrderLayers, cast_orders, parse_bronze
 from orderflow.sources import fs
-from orderflow.streaming.batches import BATCH, append_batch
+from orderflow.streaming.batches import BATCH, append_batch, is_published
 from orderflow.streaming.control import new_work_dir
+from orderflow.streaming.typed_bronze import TypedBronze
 
 
 def check_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
@@ -20,6 +21,15 @@ def check_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     return with_failed_rules(cast_orders(parsed), ORDER_RULES)
 
 
+def _store_outcomes(spark: SparkSession, root: str, replay: int) -> None:
+    """Pass a judged replay's rows on to their tables, as far as that isn't done."""
+    judged = spark.read.parquet(f"{root}/replays/{BATCH}={replay}")
+    for table, rows in [("silver_repairs", judged.where("outcome = 'accepted'").drop("outcome", FAILED_RULES)),
+                        ("still_failing", judged.where("outcome = 'still_failing'").drop("outcome"))]:
+        if not is_published(spark, f"{root}/{table}", replay):
+            append_batch(rows, f"{root}/{table}", replay)
+
+
 def quarantine_replay(spark: SparkSession, base_dir: str, tables_root: str | None = None) -> DataFrame:
     """Ingest quarantined lines again from their corrected versions.
 
@@ -29,7 +39,7 @@ def quarantine_replay(spark: SparkSession, base_dir: str, tables_root: str | Non
 
     Accepted rows go to ``<tables_root>/silver_repairs``, one batch for each replay, and what still
     fails to ``still_failing``. Rows that earlier replays accepted count as silver, so a second
-    replay adds none.
+    replay adds none. What a replay that broke off had judged is stored by the next one.
     """
     root = tables_root or new_work_dir(spark, "quarantine-replay")
     layers = OrderLayers(spark, base_dir)
@@ -41,11 +51,11 @@ def quarantine_replay(spark: SparkSession, base_dir: str, tables_root: str | Non
                .join(failing.select("line_id", F.lit(True).alias("quarantined")).distinct(), "line_id", "left")
                .join(last, "line_id", "left"))
 
-    table = f"{root}/silver_repairs"
     known = layers.silver(["order_id"]).select("order_id")
-    replays = [int(n.partition("=")[2]) for n in fs.list_names(spark, table, dirs_only=True) if n.startswith(f"{BATCH}=")]
-    if replays:
-        known = known.union(spark.read.parquet(table).select("order_id")).distinct()
+    last_replay = max((int(n.partition("=")[2]) for n in fs.list_names(spark, f"{root}/replays", dirs_only=True) if n.startswith(f"{BATCH}=")), default=-1)
+    if last_replay >= 0:
+        _store_outcomes(spark, root, last_replay)
+        known = known.union(spark.read.parquet(f"{root}/silver_repairs").select("order_id")).distinct()
     at = F.struct("submitted_at", "repair_id")
     open_repair = F.col("quarantined") & at.eqNullSafe(F.col("last")) & (F.size(FAILED_RULES) == 0)
     new = checked.where(open_repair).join(known, "order_id", "left_anti")
@@ -53,11 +63,10 @@ def quarantine_replay(spark: SparkSession, base_dir: str, tables_root: str | Non
     outcome = (F.when(F.col("quarantined").isNull(), "not_quarantined").when(~at.eqNullSafe(F.col("last")), "superseded")
                .when(F.size(FAILED_RULES) > 0, "still_failing").when(F.col("first").isNull(), "duplicate").otherwise("accepted"))
     judged = checked.join(first, "repair_id", "left").withColumn("outcome", outcome)
-    replay = max(replays, default=-1) + 1
+    replay = last_replay + 1
     append_batch(judged.drop("quarantined", "last", "first"), f"{root}/replays", replay)
+    _store_outcomes(spark, root, replay)
     judged = spark.read.parquet(f"{root}/replays/{BATCH}={replay}")
-    append_batch(judged.where("outcome = 'accepted'").drop("outcome", FAILED_RULES), table, replay)
-    append_batch(judged.where("outcome = 'still_failing'").drop("outcome"), f"{root}/still_failing", replay)
     return judged.select("repair_id", "line_id", "order_id", "outcome", F.col(FAILED_RULES).alias("failed_rules"))
 
 
@@ -75,3 +84,10 @@ def current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max_by("values", version).alias("now"), F.count(F.lit(1)).alias("versions"),
         F.min("date").alias("first_landed_at"), F.max("date").alias("changed_at"),
     ).select("order_id", "now.order_status", "now.total_amount", "versions", "first_landed_at", "changed_at")
+
+
+def typed_bronze_rescue(spark: SparkSession, base_dir: str, tables_root: str | None = None) -> DataFrame:
+    """Store the feed in typed columns and list every value that doesn't fit its column's kind."""
+    table = TypedBronze(spark, tables_root or new_work_dir(spark, "typed-bronze"))
+    table.append(OrderLayers(spark, base_dir).lines(), 0)
+    return table.misfits()

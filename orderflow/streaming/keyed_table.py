@@ -95,6 +95,33 @@ class KeyedTable:
         finally:
             df.unpersist()
 
+    def load_batches(self, versions: DataFrame) -> None:
+        """Store the rows of many batches at once, as when a table is restored from a log.
+
+        ``versions`` has the table's columns and ``batch``. Batches that are stored already stay as they
+        are; each new one appears with one rename.
+        """
+        staged = f"{self.path}/_staging/load-{uuid.uuid4().hex}"
+        versions.hint("rebalance", BATCH).write.partitionBy(BATCH).parquet(staged)
+        for name in fs.list_names(self.spark, staged, dirs_only=True):
+            if not fs.exists(self.spark, f"{self.path}/{name}"):
+                fs.write_text(self.spark, f"{staged}/{name}/_SUCCESS", "")
+                fs.publish(self.spark, f"{staged}/{name}", f"{self.path}/{name}")
+
+    def stored_versions(self) -> int:
+        """Rows in the batches that no snapshot covers yet."""
+        covered = max(self.snapshots(), default=NO_BATCH)
+        new = [self._dir(b) for b in self.committed_batches() if b > covered]
+        return self.spark.read.parquet(*new).count() if new else 0
+
+    def fingerprint(self) -> tuple[int, int]:
+        """Rows and a checksum of the table as readers see it, whatever files it is stored in."""
+        state = self.read()
+        if state is None:
+            return 0, 0
+        row = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in sorted(state.columns)])
+        return tuple(state.agg(F.count(F.lit(1)), F.coalesce(F.sum(row.cast("decimal(38,0)")), F.lit(0))).first())
+
     def replace(self, df: DataFrame, through: int | None = None) -> None:
         """Make ``df`` the whole table as of batch ``through``, by default the newest; later
         batches still apply, earlier corrections don't."""

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from orderflow.plans import corrections
 from orderflow.plans.corrections import current_orders, quarantine_replay
 
 
@@ -39,6 +40,18 @@ def test_repairs_are_accepted_once(spark, tables, scratch):
     assert [r.order_id for r in spark.read.parquet(f"{scratch}/silver_repairs").collect()] == ["c"]
 
 
+def test_a_replay_that_broke_off_is_finished_by_the_next(spark, tables, scratch, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(corrections, "_store_outcomes", stop)
+        with pytest.raises(RuntimeError):
+            quarantine_replay(spark, tables, scratch)
+    assert quarantine_replay(spark, tables, scratch).where("outcome = 'accepted'").count() == 0
+    assert [r.order_id for r in spark.read.parquet(f"{scratch}/silver_repairs").collect()] == ["c"]
+
+
 def test_old_copies_undo_no_update(spark, tables):
     start = datetime(2024, 1, 1)
     assert [tuple(r) for r in current_orders(spark, tables).collect()] == [("a", "shipped", 2.5, 2, start, start + timedelta(minutes=6))]

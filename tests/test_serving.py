@@ -92,3 +92,31 @@ def test_tiles_equal_the_reports(spark, data_dir, folder):
     products = tiles.where("tile = 'top_products'").orderBy("position").select("product_name", "category", "revenue", "total_units_sold")
     assert products.count() == 10
     assert tiles.where("tile = 'quarantined_records'").first().records <= reports.quarantined_records(spark, base).first()[0]
+
+
+def test_compaction_changes_no_read(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.001"
+    got = {r.table_name: r for r in serving.keyed_table_compaction(spark, folder, tables_root=scratch).collect()}
+    whole = {"revenue_by_category_5min": replay.gold_category_revenue_stream, "orders_by_region": replay.gold_region_totals_stream,
+             "top_products": replay.gold_product_totals_stream}
+    for name, query in whole.items():
+        table, expected = KeyedTable(spark, f"{scratch}/{name}", GOLD_TABLES[name]), query(spark, folder)
+        columns = expected.columns
+        assert rows(table.read().select(columns)) == rows(expected)
+        assert got[name].final_rows == expected.count() >= got[name].snapshot_rows > 0
+        assert got[name].versions_folded >= got[name].snapshot_rows
+        money = columns[[c.endswith("revenue") for c in columns].index(True)]
+        assert got[name].final_revenue == pytest.approx(sum(r[money] or 0 for r in expected.collect()))
+        # A folded batch that comes again, and a second fold, change nothing.
+        first = table.committed_batches()[0]
+        table.load_batches(table.read(first).selectExpr("*", f"{first}L AS batch"))
+        before = table.fingerprint()
+        table.compact()
+        assert table.fingerprint() == before and table.stored_versions() == 0
+
+
+def test_versions_count_each_batch_that_changed_a_key(spark):
+    changes = [(at(1), "a", 1.0), (at(1), "a", None), (at(2), None, None), (at(3), "a", 2.5), (at(4), None, 4.0)]
+    changes = spark.createDataFrame(changes, f"{replay.GOLD_AT} timestamp, region string, total_amount double")
+    versions = serving.batch_versions(changes, ["region"], {"n": (F.count(F.lit(1)), "bigint"), "amount": (serving.amount_sum(), "double")})
+    assert [tuple(r)[1:] for r in versions.orderBy("batch").collect()] == [("a", 2, 1.0), (None, 1, None), ("a", 3, 3.5), (None, 2, 4.0)]
