@@ -70,3 +70,9 @@ def test_declared_table_is_read_by_name(spark, tables):
     found = catalog.declared_bronze(spark, tables, database="declared_for_test")
     assert found.count() == spark.table("declared_for_test.bronze").count() == 7
     catalog.drop_namespace(spark, "declared_for_test")
+
+
+def test_scheduled_rows_are_parsed_before_they_meet_their_files(spark, tables):
+    rows = replay.ScheduledRun(spark, tables).bronze().groupBy("category").count()
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("from_json")
