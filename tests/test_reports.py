@@ -4,6 +4,7 @@ import json
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.plans import catalog, replay, reports
 from orderflow.streaming.control import new_work_dir
@@ -76,3 +77,20 @@ def test_scheduled_rows_are_parsed_before_they_meet_their_files(spark, tables):
     rows = replay.ScheduledRun(spark, tables).bronze().groupBy("category").count()
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("from_json")
+
+
+def test_rule_counts_are_taken_while_silver_is_written(spark, tables, monkeypatch):
+    read, want = [], sorted(map(tuple, reports.expectation_metrics(spark, tables).collect()))
+    deduped = reports.declarative_deduped
+
+    def counted(layers):
+        df = deduped(layers)
+        lines = spark.sparkContext.accumulator(0)
+        read.append(lines)
+        return df.where(F.udf(lambda _: lines.add(1) or True, "boolean")("_raw"))
+
+    monkeypatch.setattr(reports, "declarative_deduped", counted)
+    root = new_work_dir(spark, "test")
+    reports.rule_driven_medallion(spark, tables, root)
+    assert sorted(map(tuple, spark.read.parquet(f"{root}/expectation_metrics").collect())) == want
+    assert read[0].value == want[0][1] + want[0][2]
