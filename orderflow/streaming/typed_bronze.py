@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderflow.functions.json_lines import quote_numbers, strip_trailing_cr
-from orderflow.sources.schema_inference import object_lines, top_level_fields, value_kind
+from orderflow.sources.schema_inference import object_lines, top_level_fields
 from orderflow.streaming.batches import BATCH, append_batch, is_published
 from orderflow.streaming.control import distinguish_case
 
@@ -21,10 +21,12 @@ COLUMN_TYPES = {"string": "string", "number": "double", "boolean": "boolean", "o
 MISFITS = "array<struct<column_name: string, column_kind: string, value_kind: string, value: string>>"
 
 
-def json_kind(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null``; null for a missing value."""
-    kind = value_kind(value)
-    return F.when(value.isNotNull(), F.when(kind.isin("integer", "fractional"), "number").otherwise(kind))
+def json_kind(type_name: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``object``, ``array`` or ``null`` for the type of a variant
+    value; null for that of a missing value."""
+    return (F.when(type_name.startswith("OBJECT"), "object").when(type_name.startswith("ARRAY"), "array")
+            .when(type_name == "STRING", "string").when(type_name == "BOOLEAN", "boolean")
+            .when(type_name == "VOID", "null").when(type_name.isNotNull(), "number"))
 
 
 def misfit(name: str) -> Column:
@@ -58,7 +60,7 @@ class TypedBronze:
             known = self.kinds(batch_id - 1) if batch_id else {}
             values = top_level_fields(objects, ["line_id", "landed_at"]).where("kind <> 'null'").where(~F.col("field_name").isin(list(known)))
             first = values.groupBy(F.col("field_name").alias("name")).agg(
-                F.min_by(json_kind(F.col("value")), F.struct("landed_at", "line_id")).alias("kind"))
+                F.min_by(json_kind(F.schema_of_variant("value")), F.struct("landed_at", "line_id")).alias("kind"))
             append_batch(first.coalesce(1), self.columns, batch_id)
         append_batch(self._typed(objects, self.kinds(batch_id)), self.rows, batch_id)
 
@@ -68,11 +70,16 @@ class TypedBronze:
         # A one-element generator, so that each line is parsed once for all columns.
         parsed = objects.select("line_id", "landed_at", strip_trailing_cr(F.col("body")).alias("_raw"), F.explode(F.array(F.struct(
             F.try_variant_get("_v", "$", "map<string,variant>").alias("values"), written.alias("text")))).alias("_p"))
-        values = {name: F.try_element_at("_p.values", F.lit(name)) for name in kinds}
-        odd = [F.when((json_kind(values[name]) != "null") & (json_kind(values[name]) != kind), F.struct(
-            F.lit(name).alias("column_name"), F.lit(kind).alias("column_kind"), json_kind(values[name]).alias("value_kind"),
+        # Each value is looked up, its type read and its kind told in a step of its own: once, however often it is used.
+        places = {name: f"_{i}" for i, name in enumerate(kinds)}
+        parsed = parsed.withColumns({f"_value{at}": F.try_element_at("_p.values", F.lit(name)) for name, at in places.items()})
+        parsed = parsed.withColumns({f"_type{at}": F.schema_of_variant(f"_value{at}") for at in places.values()})
+        parsed = parsed.withColumns({f"_kind{at}": json_kind(F.col(f"_type{at}")) for at in places.values()})
+        value, found = ({name: F.col(f"{column}{at}") for name, at in places.items()} for column in ("_value", "_kind"))
+        odd = [F.when((found[name] != "null") & (found[name] != kind), F.struct(
+            F.lit(name).alias("column_name"), F.lit(kind).alias("column_kind"), found[name].alias("value_kind"),
             F.col("_p.text")[name].alias("value"))) for name, kind in kinds.items()]
-        fields = [F.when(json_kind(values[name]) == kind, F.try_variant_get(values[name], "$", COLUMN_TYPES[kind])).alias(name)
+        fields = [F.when(found[name] == kind, F.try_variant_get(value[name], "$", COLUMN_TYPES[kind])).alias(name)
                   for name, kind in kinds.items()]
         return parsed.select(F.col("line_id").alias("_line_id"), F.col("landed_at").alias("_landed_at"), "_raw",
                              F.array_compact(F.array(*odd)).cast(MISFITS).alias("_misfits"),

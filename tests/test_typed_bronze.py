@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 from orderflow.plans.corrections import typed_bronze_rescue
 from orderflow.sources.feed import landed_lines, read_table
+from orderflow.sources.schema_inference import object_lines
 from orderflow.streaming.typed_bronze import TypedBronze, misfit
 
 
@@ -62,3 +63,10 @@ def test_batches_keep_kinds_and_both_forms(spark, scratch):
     empty = TypedBronze(spark, f"{scratch}/empty")
     empty.append(feed.limit(0), 0)
     assert empty.misfits().count() == 0
+
+
+def test_each_value_has_its_type_read_once(spark, scratch):
+    feed = spark.createDataFrame([(1, datetime(2024, 1, 1), '{"a": 1}')], "line_id long, landed_at timestamp, body string")
+    kinds = {"a": "number", "b": "string", "c": "object"}
+    plan = TypedBronze(spark, scratch)._typed(object_lines(feed), kinds)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("schemaOfVariant(") == len(kinds)
