@@ -94,3 +94,17 @@ def test_rule_counts_are_taken_while_silver_is_written(spark, tables, monkeypatc
     reports.rule_driven_medallion(spark, tables, root)
     assert sorted(map(tuple, spark.read.parquet(f"{root}/expectation_metrics").collect())) == want
     assert read[0].value == want[0][1] + want[0][2]
+
+
+@pytest.mark.parametrize("query", [replay.scheduled_job_run])
+def test_silver_is_refined_once_for_all_tables(spark, tables, monkeypatch, query):
+    orders = replay.ScheduledRun(spark, tables).refined(columns=[])[0].count()
+    refined, refine = spark.sparkContext.accumulator(0), replay.refine
+
+    def counted(*args, **options):
+        silver, failing = refine(*args, **options)
+        return silver.where(F.udf(lambda _: refined.add(1) or True, "boolean")("_line_id")), failing
+
+    monkeypatch.setattr(replay, "refine", counted)
+    query(spark, tables).collect()
+    assert refined.value == orders > 0
