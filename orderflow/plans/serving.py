@@ -26,8 +26,8 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, now: datetime | None =
     """
     root = tables_root or new_work_dir(spark, "dashboard")
     run = ScheduledRun(spark, base_dir)
-    silver, quarantine = run.refined(columns=["order_timestamp"])
-    append_batch(silver.select("order_id", "order_timestamp"), f"{root}/silver", 0)
+    _, quarantine = run.refined()
+    append_batch(run.silver().select("order_id", "order_timestamp"), f"{root}/silver", 0)
     append_batch(quarantine.select("order_id", "order_timestamp", FAILED_RULES), f"{root}/quarantine", 0)
     rows = run.gold_input()
     stored = {

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.plans import catalog, replay, reports
+from orderflow.plans import catalog, replay, reports, serving
 from orderflow.streaming.control import new_work_dir
 
 START = datetime(2024, 1, 1, 8)
@@ -96,7 +96,7 @@ def test_rule_counts_are_taken_while_silver_is_written(spark, tables, monkeypatc
     assert read[0].value == want[0][1] + want[0][2]
 
 
-@pytest.mark.parametrize("query", [replay.scheduled_job_run])
+@pytest.mark.parametrize("query", [replay.scheduled_job_run, serving.dashboard_refresh])
 def test_silver_is_refined_once_for_all_tables(spark, tables, monkeypatch, query):
     orders = replay.ScheduledRun(spark, tables).refined(columns=[])[0].count()
     refined, refine = spark.sparkContext.accumulator(0), replay.refine
