@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from orderflow.plans.orders import FIXED_SCHEMA, ORDER_SCHEMA, OrderLayers
 from orderflow.sources import fs
 from orderflow.streaming.bronze import BronzeIngest, read_bronze
-from orderflow.streaming.control import AVAILABLE_NOW, CheckpointMismatchError, bind_checkpoint
-from orderflow.streaming.gold import read_silver_stream, start_keyed, windowed_revenue
+from orderflow.streaming.control import AVAILABLE_NOW, SHUFFLE_PARTITIONS, CheckpointMismatchError, bind_checkpoint
+from orderflow.streaming.gold import read_silver_stream, running_totals, start_keyed, windowed_revenue
 from orderflow.streaming.keyed_table import KeyedTable
 from orderflow.streaming.pipeline import Medallion, MedallionPaths, finish_backlog
 
@@ -57,6 +57,25 @@ def test_late_rows_follow_previous_batch_watermark(spark, scratch, compact_every
     assert bool(table.snapshots()) == bool(compact_every)
 
 
+@pytest.mark.parametrize("own", [None, "3"])
+def test_totals_keep_one_state_partition_per_core(spark, scratch, own):
+    silver = spark.createDataFrame([("a", "North"), ("b", "South")], "order_id string, region string")
+    silver.write.parquet(f"{scratch}/silver")
+    stream = read_silver_stream(spark, f"{scratch}/silver", silver.schema, ["order_id", "region"])
+    table = KeyedTable(spark, f"{scratch}/gold", ["region"])
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, own) if own else spark.conf.unset(SHUFFLE_PARTITIONS)
+    try:
+        start_keyed(running_totals(stream, ["region"], [F.count("order_id").alias("orders")]), table, f"{scratch}/ck",
+                    AVAILABLE_NOW).awaitTermination()
+        assert spark.conf.get(SHUFFLE_PARTITIONS, None) == own
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+    parts = [n for n in fs.list_names(spark, f"{scratch}/ck/state/0", dirs_only=True) if n.isdigit()]
+    assert len(parts) == int(own or spark.sparkContext.defaultParallelism)
+    assert {r.region: r.orders for r in table.read().collect()} == {"North": 1, "South": 1}
+
+
 def test_keyed_table_replay_and_snapshots(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/t", ["k"])
     df = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
