@@ -76,6 +76,23 @@ def test_totals_keep_one_state_partition_per_core(spark, scratch, own):
     assert {r.region: r.orders for r in table.read().collect()} == {"North": 1, "South": 1}
 
 
+def test_keys_of_a_few_minutes_keep_one_state_partition_per_core(spark, scratch):
+    m = Medallion(spark, MedallionPaths(f"{scratch}/landing", scratch), dedupe_within="10 minutes")
+    _write_file(f"{scratch}/landing", "f.json", [_order("a", 0), _order("b", 1), _order("a", 2)], datetime(2024, 1, 1, 12))
+    m.bronze_job().start(AVAILABLE_NOW).awaitTermination()
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    try:
+        for q in m.silver_job().start(AVAILABLE_NOW):
+            q.awaitTermination()
+        assert spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+    parts = [n for n in fs.list_names(spark, f"{m.paths.checkpoint('refine')}/silver/state/0", dirs_only=True) if n.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+    assert sorted(r.order_id for r in m.silver().collect()) == ["a", "b"]
+
+
 def test_keyed_table_replay_and_snapshots(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/t", ["k"])
     df = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
